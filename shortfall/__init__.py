@@ -15,4 +15,12 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the continuous flows.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Grouped pandas functions defined here run in Python workers that may not have
+# this package installed; ship them (and what they reference) by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

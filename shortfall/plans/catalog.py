@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shortfall.plans import dashboard, reports
+from shortfall.plans import dashboard, maintenance, reports
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -54,6 +54,31 @@ JOBS = {
     "refresh_assembly_metrics": reports.refresh_assembly_metrics,
     "export_job": reports.export_job,
     "export_column_widths": reports.export_column_widths,
+    "duplicate_assemblies": maintenance.duplicate_assemblies,
+    "duplicate_products": maintenance.duplicate_products,
+    "dedup_assemblies": maintenance.dedup_assemblies,
+    "dedup_products": maintenance.dedup_products,
+    "set_product_blacklist": maintenance.set_product_blacklist,
+    "delete_products": maintenance.delete_products,
+    "delete_cascade_assemblies": maintenance.delete_cascade_assemblies,
+    "delete_cascade_locations": maintenance.delete_cascade_locations,
+    "delete_set_null_staff": maintenance.delete_set_null_staff,
+    "delete_staff_users": maintenance.delete_staff_users,
+    "bulk_update_staff": maintenance.bulk_update_staff,
+    "patch_profiles": maintenance.patch_profiles,
+    "edit_records": maintenance.edit_records,
+    "apply_admin_actions": maintenance.apply_admin_actions,
+    "staff_directory": maintenance.staff_directory,
+    "staff_listing": maintenance.staff_listing,
+    "staff_facets": maintenance.staff_facets,
+    "staff_presence": maintenance.staff_presence,
+    "dimension_counts": maintenance.dimension_counts,
+    "location_labels": maintenance.location_labels,
+    "touch_last_activity": maintenance.touch_last_activity,
+    "search_assemblies": maintenance.search_assemblies,
+    "search_products": maintenance.search_products,
+    "search_staff": maintenance.search_staff,
+    "search_locations": maintenance.search_locations,
 }
 
 

@@ -20,13 +20,13 @@ def duckdb_query(root: str, sql: str) -> pd.DataFrame:
 
 
 def _value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if v is pd.NaT:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, (np.floating, float)):
+        if math.isnan(v):
+            return None
+        if float(v).is_integer():
+            return int(v)
         return round(float(v), 6)
     if isinstance(v, (np.integer,)):
         return int(v)
