@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shortfall.plans import dashboard, maintenance, reports
+from shortfall.plans import dashboard, maintenance, reports, visits
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -79,6 +79,9 @@ JOBS = {
     "search_products": maintenance.search_products,
     "search_staff": maintenance.search_staff,
     "search_locations": maintenance.search_locations,
+    "visit_log": visits.visit_log,
+    "visit_listing_page": visits.visit_listing_page,
+    "search_visits": visits.search_visits,
 }
 
 
