@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shortfall.plans import dashboard, maintenance, reports, visits
+from shortfall.plans import dashboard, ingest, maintenance, reports, visits
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -80,6 +80,9 @@ JOBS = {
     "search_staff": maintenance.search_staff,
     "search_locations": maintenance.search_locations,
     "visit_log": visits.visit_log,
+    "ingest_batch": ingest.ingest_batch,
+    "ingest_products": ingest.ingest_products,
+    "ingest_report": ingest.ingest_report,
     "visit_listing_page": visits.visit_listing_page,
     "search_visits": visits.search_visits,
 }
