@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from shortfall.plans import dashboard, ingest, maintenance, reports, visits
+from shortfall.plans import dashboard, ingest, maintenance, reports, streams, visits
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -83,6 +83,9 @@ JOBS = {
     "ingest_batch": ingest.ingest_batch,
     "ingest_products": ingest.ingest_products,
     "ingest_report": ingest.ingest_report,
+    "ingest_stream": streams.ingest_stream,
+    "visit_stream": streams.visit_stream,
+    "live_assembly_metrics": streams.live_assembly_metrics,
     "visit_listing_page": visits.visit_listing_page,
     "search_visits": visits.search_visits,
 }

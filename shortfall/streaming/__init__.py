@@ -1,0 +1 @@
+"""Structured Streaming flows: continuous ingest, visit debounce, live roll-ups."""
