@@ -297,22 +297,20 @@ def _url_ok(v) -> bool:
     return bool(re.match(r"^(https?|ftp)://[^\s/?#]+[^\s]*$", v, re.IGNORECASE))
 
 
-def _fold_edits(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one row's edits in order against its stored state; mark each applied or refused."""
-    pdf = pdf.sort_values(["acted_at", "action_id"], kind="stable")
-    model = pdf["model"].iloc[0]
-    first = pdf.iloc[0]
+def _fold_row_edits(rows: list, out: list) -> None:
+    """Apply one row's edits (sorted by log order) against its stored state."""
+    first = rows[0]
+    model = first["model"]
     state = {c: first[f"s_{c}"] for c in _EDIT_STATE}
-    state = {k: (None if (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v) for k, v in state.items()}
+    state = {k: (None if v is None or (isinstance(v, float) and pd.isna(v)) else v) for k, v in state.items()}
     rules = PRODUCT_RULES if model == "product" else ASSEMBLY_RULES
     editable = EDITABLE[model]
-    out = []
-    for r in pdf.itertuples(index=False):
-        field, value = r.field, r.value
+    for r in rows:
+        field, value = r["field"], r["value"]
         status, reason, key = "applied", None, None
         if field not in editable:
             status, reason = "ignored", "field not editable"
-        elif r.pre_refused:
+        elif r["pre_refused"]:
             status, reason = "refused", "key equals another row's"
         else:
             parsed, ok = _parse(editable[field], value)
@@ -329,15 +327,37 @@ def _fold_edits(pdf: pd.DataFrame) -> pd.DataFrame:
                 c = parsed if field == "collected_quantity" else state["collected_quantity"]
                 if q is not None and c is not None and int(c) > int(q):
                     status, reason = "refused", "collected above quantity"
-            if status == "applied" and field in _EDIT_STATE:
-                state[field] = parsed
-                if model == "product" and field in ("lm_code", "quantity", "collected_quantity"):
+            if status == "applied":
+                if field in _EDIT_STATE:
+                    state[field] = parsed
+                # Saving the row checks its whole key, whichever field changed.
+                if model == "product":
                     key = "|".join(_key_text(state[k]) for k in ("assembly_id", "lm_code", "quantity",
                                                                   "collected_quantity"))
-                if model == "assembly" and field in ("order_number", "task_id"):
+                else:
                     key = f"{state['order_number']}|{state['task_id']}"
-        out.append((model, r.target_id, r.action_id, r.acted_at, field, value, status, reason, key))
-    return pd.DataFrame(out, columns=[f.name for f in EDIT_RESULT.fields])
+        out.append((model, r["target_id"], r["action_id"], r["acted_at"], field, value, status, reason, key))
+
+
+def _fold_edits(batches):
+    """Walk edits sorted by (model, row, log order); fold each row's edits in turn."""
+    columns = [f.name for f in EDIT_RESULT.fields]
+    current, rows = None, []
+    for pdf in batches:
+        out: list = []
+        for r in pdf.to_dict("records"):
+            key = (r["model"], r["target_id"])
+            if key != current and rows:
+                _fold_row_edits(rows, out)
+                rows = []
+            current = key
+            rows.append(r)
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+    if rows:
+        out = []
+        _fold_row_edits(rows, out)
+        yield pd.DataFrame(out, columns=columns)
 
 
 def _keys(df: DataFrame, model: str) -> DataFrame:
@@ -352,8 +372,9 @@ def _keys(df: DataFrame, model: str) -> DataFrame:
 def edit_outcomes(assemblies: DataFrame, products: DataFrame, log: DataFrame, rounds: int = 3) -> DataFrame:
     """Every edit of an existing task or line, marked applied, refused or ignored.
 
-    Edits of one row are folded in order by a small grouped pandas function
-    (one row's edits per group).  A key change that would equal another row's
+    Edits of one row are folded in log order by a small pandas function that
+    walks partitions sorted by (model, row, log order), so rows are spread
+    over all tasks and no group is ever gathered.  A key change that would equal another row's
     stored key is refused and the row's edits are folded again.
     """
     acts = pick(log, ["product", "assembly"], ["edit"])
@@ -378,8 +399,10 @@ def edit_outcomes(assemblies: DataFrame, products: DataFrame, log: DataFrame, ro
     for _ in range(rounds):
         marked = edits.join(refused.withColumn("pre_refused", F.lit(True)), "action_id", "left").withColumn(
             "pre_refused", F.coalesce("pre_refused", F.lit(False)))
-        outcome = (marked.groupBy("model", "target_id").applyInPandas(_fold_edits, EDIT_RESULT)
-                   .checkpoint(eager=True))
+        n = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = (marked.repartition(n, "model", "target_id")
+                   .sortWithinPartitions("model", "target_id", "acted_at", "action_id"))
+        outcome = ordered.mapInPandas(_fold_edits, EDIT_RESULT).checkpoint(eager=True)
         clashes = (outcome.filter((F.col("status") == "applied") & F.col("key").isNotNull())
                    .join(keys, ["model", "key"], "inner")
                    .filter(F.col("_other_id") != F.col("target_id"))
