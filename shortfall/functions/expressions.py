@@ -142,9 +142,9 @@ def assembler_short(c: str | Column) -> Column:
     A whitespace-only name is returned as it is.
     """
     col = _c(c)
-    last = F.regexp_extract(col, r"(\S+)\s*$", 1)
+    last = F.regexp_extract(col, r"(?U)(\S+)\s*$", 1)
     return (F.when(col.isNull() | (col == ""), F.lit(""))
-            .when(F.trim(col, F.lit(" \t\n\r\f\u000b")) == "", col)
+            .when(col.rlike(r"(?U)^\s*$"), col)
             .otherwise(last))
 
 

@@ -205,6 +205,37 @@ def assembly_detail(assemblies: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+NESTED_LINE_FIELDS = ["id", "lm_code", "department_id", "title", "image_url", "quantity",
+                      "collected_quantity", "missing_quantity", "source", "is_critical",
+                      "created_at", "updated_at"]
+
+
+def nested_assemblies(assemblies: DataFrame, products: DataFrame) -> DataFrame:
+    """One document per task: its fields, short picker name, roll-ups and all its lines.
+
+    Lines (ignored ones included, flag omitted) are ordered most missing first,
+    then by id.  A task's lines are gathered per task id - bounded by task size.
+    """
+    lines = with_shortage(products).select(
+        "assembly_id",
+        F.struct(F.negative("missing_quantity").alias("_k"), F.col("id").alias("_i"),
+                 *[F.col(c).cast("int").alias(c) if c == "missing_quantity" else F.col(c)
+                   for c in NESTED_LINE_FIELDS]).alias("line"))
+    per_task = lines.groupBy("assembly_id").agg(F.array_sort(F.collect_list("line")).alias("_lines"))
+    visible = with_shortage(products.filter(~F.col("black_list"))).groupBy("assembly_id").agg(
+        F.count(F.lit(1)).alias("products_count"), F.sum("missing_quantity").alias("total_missing_quantity"))
+    a = (assemblies.join(per_task.withColumnRenamed("assembly_id", "id"), "id", "left")
+         .join(visible.withColumnRenamed("assembly_id", "id"), "id", "left"))
+    drop_key = F.transform(F.coalesce("_lines", F.array()), lambda x: x.dropFields("_k", "_i"))
+    zero = F.lit(0).cast("long")
+    return a.select(
+        "id", "order_number", "task_id", "status_str", "assembly_zone", "assembler",
+        X.assembler_short("assembler").alias("assembler_short"), "timestamp", "source_system",
+        F.coalesce("products_count", zero).alias("products_count"),
+        F.coalesce("total_missing_quantity", zero).alias("total_missing_quantity"),
+        "created_at", "updated_at", drop_key.alias("products"))
+
+
 def record_labels(assemblies: DataFrame, products: DataFrame) -> DataFrame:
     """Display labels of tasks and lines; a line carries its parent's order number."""
     a = assemblies.select(

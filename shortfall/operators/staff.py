@@ -9,7 +9,7 @@ many users never multiplies rows.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from zoneinfo import ZoneInfo
 
@@ -53,9 +53,44 @@ def staff_listing(staff: DataFrame) -> DataFrame:
 
 def year_bounds(as_of: datetime, tz: str = REPORT_ZONE) -> tuple[datetime, datetime]:
     """UTC instants of the local calendar year holding ``as_of``."""
+    return date_preset_bounds("this_year", as_of, tz)
+
+
+DATE_PRESETS = ("today", "past_7_days", "this_month", "this_year")
+
+
+def date_preset_bounds(preset: str, as_of: datetime, tz: str = REPORT_ZONE) -> tuple[datetime, datetime]:
+    """``[start, end)`` of a listing date preset, in local time of ``tz``.
+
+    today: the local day of ``as_of``; past_7_days: seven days before today up
+    to the end of today; this_month and this_year: the calendar month or year.
+    """
     zone = ZoneInfo(tz)
     local = as_of.astimezone(zone)
-    return datetime(local.year, 1, 1, tzinfo=zone), datetime(local.year + 1, 1, 1, tzinfo=zone)
+    today = datetime(local.year, local.month, local.day, tzinfo=zone)
+    tomorrow = (today + timedelta(days=1)).replace(tzinfo=zone)
+    if preset == "today":
+        return today, tomorrow
+    if preset == "past_7_days":
+        return (today - timedelta(days=7)).replace(tzinfo=zone), tomorrow
+    if preset == "this_month":
+        nxt = datetime(local.year + (local.month == 12), local.month % 12 + 1, 1, tzinfo=zone)
+        return datetime(local.year, local.month, 1, tzinfo=zone), nxt
+    if preset == "this_year":
+        return datetime(local.year, 1, 1, tzinfo=zone), datetime(local.year + 1, 1, 1, tzinfo=zone)
+    raise ValueError(f"unknown date preset {preset!r}")
+
+
+def dimension_listing(dims: dict[str, DataFrame], kind: str) -> DataFrame:
+    """A dimension in listing order: by name; cities by country then name; stores by city then name."""
+    if kind == "cities":
+        rows = dims["cities"].join(_names(dims["countries"], "country_id", "parent"), "country_id", "left")
+    elif kind == "stores":
+        rows = dims["stores"].join(_names(dims["cities"], "city_id", "parent"), "city_id", "left")
+    else:
+        rows = dims[kind].withColumn("parent", F.lit(None).cast("string"))
+    order = [F.asc_nulls_first("parent"), F.asc("name"), F.asc("id")]
+    return number_rows(rows.select("id", "name", "parent"), order, "rank")
 
 
 def staff_facets(staff: DataFrame, status_work: str | None, is_active: bool | None,

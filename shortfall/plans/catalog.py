@@ -53,6 +53,7 @@ JOBS = {
     "derive_shortage": reports.derive_shortage,
     "refresh_assembly_metrics": reports.refresh_assembly_metrics,
     "export_job": reports.export_job,
+    "nested_assemblies": reports.nested_assemblies,
     "export_column_widths": reports.export_column_widths,
     "duplicate_assemblies": maintenance.duplicate_assemblies,
     "duplicate_products": maintenance.duplicate_products,

@@ -109,3 +109,14 @@ def export_column_widths(spark: SparkSession, root: str, filters: Filters = Filt
     rows = R.export_rows(t.assemblies, t.products, filters)
     return R.export_column_widths(rows, R.EXPORT_HEADERS)
 
+
+
+def nested_assemblies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every task as one nested document with its lines; also written as JSON lines."""
+    t = _tables(spark, root)
+    docs = R.nested_assemblies(t.assemblies, t.products)
+    folder = out_dir or work_dir(spark, "nested_assemblies")
+    docs.write.parquet(f"{folder}/nested_assemblies.parquet")
+    written = spark.read.parquet(f"{folder}/nested_assemblies.parquet")
+    written.write.json(f"{folder}/nested_assemblies.json")
+    return written
