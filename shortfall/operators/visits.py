@@ -10,17 +10,19 @@ aggregate (a ``lag`` would measure from the last *seen* hit).  The fold runs
 JVM-sorted: rows are hash-partitioned by key and sorted by time inside each
 partition, then a small pandas function walks the Arrow batches in order,
 carrying one timestamp of state.  Memory stays bounded by one batch however
-large a key's group is; keys are spread over all partitions.
+large a key's group is; keys are spread over all partitions, and a busy key is
+split wherever it has a gap of 30 s or more (the walk restarts there anyway).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions import expressions as X
+from shortfall.operators.maintain import null_safe_join
 
 DEBOUNCE_SECONDS = 30
 VISIT_KEY = ["session_key", "url"]
@@ -78,23 +80,50 @@ def _fold(keys: list[str], gap_us: int):
     return fold
 
 
+def chain_groups(df: DataFrame, keys: list[str], gap_us: int, chunk_us: int) -> DataFrame:
+    """Add ``_chain``: pieces of each key's timeline that can be walked independently.
+
+    A hit at least ``gap_us`` after the previous hit of its key is kept
+    whatever came before, so the walk restarts there.  Each key's timeline is
+    cut into chunks of ``chunk_us``; a chunk joins the one before it unless such
+    a gap precedes its first hit.  Only per-chunk summaries (first and last
+    time) go through the per-key window, never the hits themselves.
+    """
+    chunk = F.floor(F.col("_us") / F.lit(chunk_us)).cast("long")
+    hits = df.withColumn("_chunk", chunk)
+    summary = hits.groupBy(*keys, "_chunk").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
+    w = Window.partitionBy(*keys).orderBy("_chunk")
+    prev_last = F.lag("_last").over(w)
+    fresh = prev_last.isNull() | (F.col("_first") - prev_last >= F.lit(gap_us))
+    groups = summary.withColumn("_fresh", fresh).withColumn(
+        "_chain", F.max(F.when(F.col("_fresh"), F.col("_chunk"))).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return null_safe_join(hits, groups.select(*keys, "_chunk", "_chain"), keys + ["_chunk"], "inner").drop("_chunk")
+
+
 def debounce(df: DataFrame, keys: list[str] = VISIT_KEY, time_col: str = "timestamp",
              tie: str = "request_id", seconds: int = DEBOUNCE_SECONDS,
-             prev_kept: str | None = None, partitions: int | None = None) -> DataFrame:
+             prev_kept: str | None = None, partitions: int | None = None,
+             chunk_seconds: int = 3600) -> DataFrame:
     """Rows kept by the debounce, each key walked in ``(time, tie)`` order.
 
     ``prev_kept`` optionally names a column with the key's last kept time (in
-    epoch microseconds) from an earlier run, which seeds the walk.
+    epoch microseconds) from an earlier run, which seeds the walk.  Keys are
+    split at gaps of ``seconds`` or more (see :func:`chain_groups`), so one busy
+    key with idle gaps is walked by many tasks.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    gap_us = seconds * 1_000_000
     staged = df.withColumns({
         "_us": F.unix_micros(time_col),
         "_prev_kept": F.col(prev_kept).cast("long") if prev_kept else F.lit(None).cast("long"),
     })
-    ordered = staged.repartition(n, *keys).sortWithinPartitions(*keys, "_us", tie)
-    kept = ordered.mapInPandas(_fold(keys, seconds * 1_000_000), ordered.schema)
-    drop = ["_us", "_prev_kept"] + ([prev_kept] if prev_kept else [])
+    chained = chain_groups(staged, keys, gap_us, chunk_seconds * 1_000_000)
+    walk_key = keys + ["_chain"]
+    ordered = chained.repartition(n, *walk_key).sortWithinPartitions(*walk_key, "_us", tie)
+    kept = ordered.mapInPandas(_fold(walk_key, gap_us), ordered.schema)
+    drop = ["_us", "_prev_kept", "_chain"] + ([prev_kept] if prev_kept else [])
     return kept.drop(*drop)
 
 

@@ -29,8 +29,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or an already set context folder).  Only
-    when neither is set - a local session, as in tests - a fresh folder is made
-    and registered, so ``DataFrame.checkpoint()`` always has a reliable home.
+    when neither is set in a local session, as in tests, a fresh folder is made
+    and registered; a cluster session without the setting is refused, since a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="shortfall-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
