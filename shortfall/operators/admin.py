@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shortfall.functions import expressions as X
+from shortfall.operators.joins import keyed_join
 from shortfall.operators.rollups import refresh_touched
 
 
@@ -44,8 +45,14 @@ def pick(log: DataFrame, model: str | list[str], actions: list[str]) -> DataFram
 
 
 def existing(acts: DataFrame, table: DataFrame) -> DataFrame:
-    """Actions whose target names a row of ``table``."""
-    return acts.join(table.select(F.col("id").alias("target_id")), "target_id", "left_semi")
+    """Actions whose target names a row of ``table``.
+
+    The named ids are looked up in the table with a size-checked broadcast of
+    the (small) id set, so the table itself is scanned but not shuffled.
+    """
+    targets = acts.select("target_id").filter(F.col("target_id").isNotNull()).distinct()
+    found = keyed_join(table.select(F.col("id").alias("target_id")), targets, "target_id")
+    return acts.join(found, "target_id", "left_semi")
 
 
 def last_value(value: Column) -> Column:
@@ -388,7 +395,8 @@ def edit_outcomes(assemblies: DataFrame, products: DataFrame, log: DataFrame, ro
                              for c in p_state.columns]).unionByName(
         a_state.select(*[F.col(c).cast("string") if c != "target_id" and c != "model" else F.col(c)
                          for c in a_state.columns]))
-    edits = acts.join(state, ["model", "target_id"], "inner").select(
+    targets = acts.select("model", "target_id").filter(F.col("target_id").isNotNull()).distinct()
+    edits = acts.join(keyed_join(state, targets, ["model", "target_id"]), ["model", "target_id"], "inner").select(
         "model", "target_id", "action_id", "acted_at", "field", "value", *[f"s_{c}" for c in _EDIT_STATE])
     edits = edits.withColumns({"s_quantity": F.col("s_quantity").cast("long"),
                                "s_collected_quantity": F.col("s_collected_quantity").cast("long")})

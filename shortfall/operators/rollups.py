@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions import expressions as X
+from shortfall.operators.joins import keyed_join
 
 
 def assembly_rollups(products: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def refresh_assembly_metrics(assemblies: DataFrame, products: DataFrame) -> Data
 
 def refresh_touched(assemblies: DataFrame, products: DataFrame, touched_ids: DataFrame) -> DataFrame:
     """Roll-ups of only the tasks in ``touched_ids`` (column ``assembly_id``)."""
-    ids = touched_ids.select(F.col("assembly_id").alias("id")).distinct()
-    scoped = assemblies.select("id").join(ids, "id", "left_semi")
-    lines = products.join(ids.withColumnRenamed("id", "assembly_id"), "assembly_id", "left_semi")
+    ids = touched_ids.select(F.col("assembly_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
+    scoped = keyed_join(assemblies.select("id"), ids, "id")
+    lines = keyed_join(products, ids.withColumnRenamed("id", "assembly_id"), "assembly_id")
     return refresh_assembly_metrics(scoped, lines)
