@@ -71,7 +71,7 @@ def product_flag_changes(log: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def apply_flags(products: DataFrame, flags: DataFrame) -> DataFrame:
-    p = products.join(flags, "id", "left")
+    p = keyed_join(products, flags, "id", "left")
     return p.withColumn("black_list", F.coalesce("_flag", "black_list")).drop("_flag")
 
 
@@ -98,8 +98,8 @@ def deleted_product_ids(log: DataFrame, products: DataFrame) -> DataFrame:
 def delete_products(products: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(remaining products, per-task result)`` for the log's product deletes."""
     gone = deleted_product_ids(log, products)
-    removed = products.join(gone, "id", "left_semi")
-    remaining = products.join(gone, "id", "left_anti")
+    removed = keyed_join(products, gone, "id", "left_semi")
+    remaining = keyed_join(products, gone, "id", "left_anti")
     lost = removed.groupBy("assembly_id").agg(F.count(F.lit(1)).alias("deleted_lines"))
     visible = remaining.filter(~F.col("black_list")).join(lost.select("assembly_id"), "assembly_id", "left_semi")
     roll = visible.groupBy("assembly_id").agg(
@@ -118,14 +118,15 @@ def delete_cascade_assemblies(assemblies: DataFrame, products: DataFrame, log: D
     """``(remaining tasks, remaining lines, per deleted task result)``."""
     gone = existing(pick(log, "assembly", ["delete"]), assemblies).select(
         F.col("target_id").alias("id")).distinct()
-    removed_lines = (products.join(gone.select(F.col("id").alias("assembly_id")), "assembly_id", "left_semi")
+    gone_parent = gone.select(F.col("id").alias("assembly_id"))
+    removed_lines = (keyed_join(products, gone_parent, "assembly_id", "left_semi")
                      .groupBy("assembly_id").agg(F.count(F.lit(1)).alias("products_removed")))
-    deleted = assemblies.join(gone, "id", "left_semi").select(
+    deleted = keyed_join(assemblies, gone, "id", "left_semi").select(
         F.col("id").alias("assembly_id"), "order_number", "task_id")
     result = deleted.join(removed_lines, "assembly_id", "left").withColumn(
         "products_removed", F.coalesce("products_removed", F.lit(0).cast("long")))
-    return (assemblies.join(gone, "id", "left_anti"),
-            products.join(gone.select(F.col("id").alias("assembly_id")), "assembly_id", "left_anti"),
+    return (keyed_join(assemblies, gone, "id", "left_anti"),
+            keyed_join(products, gone_parent, "assembly_id", "left_anti"),
             result)
 
 
@@ -174,13 +175,14 @@ def delete_users(staff: DataFrame, requests: DataFrame, log: DataFrame
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(remaining staff, requests with cleared user, per deleted user result)``."""
     gone = existing(pick(log, "user", ["delete"]), staff).select(F.col("target_id").alias("id")).distinct()
-    cleared = (requests.dropDuplicates().filter(F.col("user_id").isNotNull())
+    theirs = keyed_join(requests, gone.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    cleared = (theirs.dropDuplicates()
                .groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("requests_cleared")))
     result = (staff.join(gone, "id", "left_semi").select("id", "username")
               .join(cleared, "id", "left")
               .withColumn("requests_cleared", F.coalesce("requests_cleared", F.lit(0).cast("long"))))
     marks = gone.select(F.col("id").alias("user_id"), F.lit(True).alias("_gone"))
-    new_requests = (requests.join(marks, "user_id", "left")
+    new_requests = (keyed_join(requests, marks, "user_id", "left")
                     .withColumn("user_id", F.when(F.col("_gone").isNull(), F.col("user_id")))
                     .select(*requests.columns))
     return staff.join(gone, "id", "left_anti"), new_requests, result
@@ -440,7 +442,7 @@ def apply_edits(table: DataFrame, outcomes: DataFrame, model: str) -> DataFrame:
           for f in fields],
         F.max("acted_at").alias("_touched"),
     )
-    t = table.join(per, "id", "left")
+    t = keyed_join(table, per, "id", "left")
     updates = {f: F.when(F.col(f"_e_{f}").isNotNull(), _typed(f, k, F.col(f"_e_{f}.v"))).otherwise(F.col(f))
                for f, k in fields.items()}
     updates["updated_at"] = F.coalesce("_touched", "updated_at")
