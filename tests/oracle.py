@@ -42,6 +42,8 @@ def _value(v):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return pd.Timestamp(v).isoformat(sep=" ")
+    if hasattr(v, "asDict"):
+        return str({k: _value(x) for k, x in v.asDict().items()})
     if isinstance(v, (list, tuple, np.ndarray)):
         return str([_value(x) for x in v])
     if isinstance(v, dict):
