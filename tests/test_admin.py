@@ -148,6 +148,7 @@ def test_patch_profiles_match_sequential_replay(spark, scale):
 
 
 def test_edit_golden_cases(spark):
+    # Tables and admin log rows made up for the test.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     products = spark.createDataFrame(
         [(1, 10, "100", "2", "Bolt", None, 10, 4, None, False, datetime(2025, 12, 1), datetime(2025, 12, 1)),

@@ -34,6 +34,7 @@ def test_keyed_join_broadcast_and_fallback_agree(spark):
 
 
 def test_debounce_measures_from_the_last_kept_hit(spark):
+    # Request times made up for the test.
     base = datetime(2025, 12, 1, 10, 0, 0)
     seconds = [0, 20, 29, 40, 69, 70]
     rows = [(i, "s1", "https://h/a", base + timedelta(seconds=s)) for i, s in enumerate(seconds)]
@@ -70,6 +71,7 @@ def test_untracked_requests(spark):
 
 
 def test_labels_and_short_names(spark):
+    # Staff names made up for the test.
     df = spark.createDataFrame([
         ("u1", "", "Orlova", None, None, " Anna  Petrova "),
         ("u2", "Anna", "Petrova", "Novosibirsk", "Russia", "   "),
