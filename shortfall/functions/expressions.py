@@ -45,6 +45,17 @@ def line_severity(missing: str | Column = "missing_quantity",
             .otherwise(F.lit("complete")))
 
 
+def assembler_flag(total_missing: str | Column = "total_missing", limit: int = 100) -> Column:
+    """A picker is flagged when more than ``limit`` units are missing."""
+    return _c(total_missing) > F.lit(limit)
+
+
+def collected_class(percent: str | Column = "percent_collected") -> Column:
+    """Detail-view class of the percent picked: below 50 low, below 80 medium, else good."""
+    p = _c(percent)
+    return F.when(p < 50, F.lit("low")).when(p < 80, F.lit("medium")).otherwise(F.lit("good"))
+
+
 # --- local time ------------------------------------------------------------
 
 
@@ -136,6 +147,11 @@ def label_part(c: str | Column) -> Column:
     return F.coalesce(_c(c).cast("string"), F.lit("None"))
 
 
+def visit_label(url: str | Column = "url", ts: str | Column = "timestamp") -> Column:
+    """``url - time`` as a visit is listed; a NULL part prints as ``None``."""
+    return F.concat(label_part(url), F.lit(" - "), label_part(F.date_format(_c(ts), "yyyy-MM-dd HH:mm:ss")))
+
+
 def assembler_short(c: str | Column) -> Column:
     """Last whitespace-separated word of a picker name; '' for NULL or ''.
 

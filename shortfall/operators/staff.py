@@ -93,6 +93,19 @@ def dimension_listing(dims: dict[str, DataFrame], kind: str) -> DataFrame:
     return number_rows(rows.select("id", "name", "parent"), order, "rank")
 
 
+def filter_facets(df: DataFrame, selections: dict, date_column: str | None = None,
+                  preset: str | None = None, as_of: datetime | None = None, tz: str = REPORT_ZONE) -> DataFrame:
+    """Listing facets: each selected column equals its value (``None`` selects NULL),
+    plus an optional date preset on ``date_column``; facets combine with AND."""
+    cond = F.lit(True)
+    for column, value in selections.items():
+        cond = cond & (F.col(column).isNull() if value is None else F.col(column).eqNullSafe(F.lit(value)))
+    if date_column and preset:
+        start, end = date_preset_bounds(preset, as_of or datetime.now().astimezone(), tz)
+        cond = cond & (F.col(date_column) >= F.lit(start)) & (F.col(date_column) < F.lit(end))
+    return df.filter(cond)
+
+
 def staff_facets(staff: DataFrame, status_work: str | None, is_active: bool | None,
                  joined_from: datetime | None, joined_to: datetime | None) -> DataFrame:
     """Facet filter: status, active flag, and a ``[from, to)`` range of ``date_joined``."""

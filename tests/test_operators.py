@@ -1,6 +1,6 @@
 """Building blocks on small rows built here, odd rows included."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -89,3 +89,22 @@ def test_search_terms_keep_quoted_phrases():
     assert X.search_terms('70000001 "анна сев"') == ["70000001", "анна сев"]
     assert X.search_terms('  a  "b c"d ') == ["a", "b c", "d"]
     assert X.search_terms("") == []
+
+
+def test_facets_and_flags(spark):
+    from shortfall.operators.staff import filter_facets
+
+    # Staff rows made up for the test.
+    df = spark.createDataFrame([
+        (1, "Работа", True, datetime(2025, 12, 31, 18, 0), None),
+        (2, "Работа", True, datetime(2025, 12, 31, 16, 0), 3),
+        (3, "Отпуск", False, datetime(2025, 12, 20, 0, 0), 3),
+    ], "id long, status_work string, is_active boolean, date_joined timestamp, role_id long")
+    as_of = datetime(2025, 12, 31, 20, 0, tzinfo=timezone.utc)
+    today = filter_facets(df, {"is_active": True}, "date_joined", "today", as_of)
+    assert sorted(r.id for r in today.collect()) == [1]
+    no_role = filter_facets(df, {"role_id": None})
+    assert [r.id for r in no_role.collect()] == [1]
+    flags = spark.createDataFrame([(101, 49.9), (100, 80.0)], "total_missing long, percent_collected double").select(
+        X.assembler_flag().alias("f"), X.collected_class().alias("c")).collect()
+    assert [(r.f, r.c) for r in flags] == [(True, "low"), (False, "good")]
