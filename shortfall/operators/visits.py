@@ -1,8 +1,8 @@
 """Turning the raw request log into page visits.
 
-Steps: drop identical repeats, drop untracked requests (assets, admin, AJAX),
-normalise the URL, find the client address, debounce repeat hits per
-(session, URL), and keep only rows the visit table can hold.
+Steps: drop untracked requests (assets, admin, AJAX), normalise the URL, find
+the client address, debounce repeat hits per (session, URL) - identical
+repeated rows count once - and keep only rows the visit table can hold.
 
 The debounce keeps a hit only when at least 30 s have passed since the last
 *kept* hit of the same key, so it is a sequential fold, not a window
@@ -56,16 +56,23 @@ def shape_visits(requests: DataFrame) -> DataFrame:
     )
 
 
-def _fold(keys: list[str], gap_us: int):
+def _fold(keys: list[str], gap_us: int, tie: str):
+    """Walk rows sorted by (key, time, tie); keep a row 30 s after the last kept one.
+
+    An identical copy of a row sorts right next to it (same key, time and tie)
+    and is dropped here, so no separate de-duplication shuffle is needed.
+    """
     def fold(batches):
         current = None
         last = None
+        seen = None
         for pdf in batches:
             if pdf.empty:
                 yield pdf
                 continue
             key_values = list(zip(*(pdf[k].tolist() for k in keys)))
             times = pdf["_us"].to_numpy(dtype=np.int64)
+            ties = pdf[tie].tolist()
             prev = pdf["_prev_kept"].tolist()
             keep = np.zeros(len(pdf), dtype=bool)
             for i, key in enumerate(key_values):
@@ -73,6 +80,11 @@ def _fold(keys: list[str], gap_us: int):
                     current = key
                     p = prev[i]
                     last = None if p is None or pd.isna(p) else int(p)
+                    seen = None
+                row = (int(times[i]), ties[i])
+                if row == seen:
+                    continue
+                seen = row
                 if last is None or times[i] - last >= gap_us:
                     keep[i] = True
                     last = int(times[i])
@@ -122,7 +134,7 @@ def debounce(df: DataFrame, keys: list[str] = VISIT_KEY, time_col: str = "timest
     chained = chain_groups(staged, keys, gap_us, chunk_seconds * 1_000_000)
     walk_key = keys + ["_chain"]
     ordered = chained.repartition(n, *walk_key).sortWithinPartitions(*walk_key, "_us", tie)
-    kept = ordered.mapInPandas(_fold(walk_key, gap_us), ordered.schema)
+    kept = ordered.mapInPandas(_fold(walk_key, gap_us, tie), ordered.schema)
     drop = ["_us", "_prev_kept", "_chain"] + ([prev_kept] if prev_kept else [])
     return kept.drop(*drop)
 
@@ -136,7 +148,8 @@ def writable(visits: DataFrame) -> DataFrame:
 
 
 def visit_log(requests: DataFrame, seconds: int = DEBOUNCE_SECONDS) -> DataFrame:
-    candidates = shape_visits(tracked_requests(distinct_requests(requests)))
+    """Visits of the request log; identical repeats count once (dropped inside the walk)."""
+    candidates = shape_visits(tracked_requests(requests))
     return writable(debounce(candidates, seconds=seconds)).select(*VISIT_COLUMNS)
 
 

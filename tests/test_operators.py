@@ -38,6 +38,7 @@ def test_debounce_measures_from_the_last_kept_hit(spark):
     base = datetime(2025, 12, 1, 10, 0, 0)
     seconds = [0, 20, 29, 40, 69, 70]
     rows = [(i, "s1", "https://h/a", base + timedelta(seconds=s)) for i, s in enumerate(seconds)]
+    rows += [rows[0], rows[3]]  # identical repeats count once
     # A second key with an idle gap: each side of the gap is walked separately.
     rows += [(100 + i, "s2", "https://h/a", base + timedelta(seconds=s)) for i, s in enumerate([0, 10, 3600, 3610, 3640])]
     df = spark.createDataFrame(rows, "request_id long, session_key string, url string, timestamp timestamp")
