@@ -36,11 +36,13 @@ def _tasks(t: Tables, f: Filters | None = None) -> DataFrame:
 
 
 def total_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Headline dashboard totals over tasks outside zone WH and all their lines."""
     t = _tables(spark, root)
     return S.total_stats(dashboard_assemblies(t.assemblies), _lines(t))
 
 
 def assembler_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per picker: tasks, roll-up sums, last activity, mean gap between tasks, busiest local hour."""
     return S.assembler_stats(_tasks(_tables(spark, root)))
 
 
@@ -53,70 +55,86 @@ def filtered_assembler_stats(spark: SparkSession, root: str, date_from: str = NO
 
 
 def department_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per product department: lines, units, distinct SKUs, tasks and pickers, and pick rate."""
     return S.department_stats(_lines(_tables(spark, root)))
 
 
 def approx_department_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Department reach with HyperLogLog estimates of distinct SKUs, tasks and pickers."""
     return S.approx_department_reach(_lines(_tables(spark, root)))
 
 
 def department_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per department: flags for many missing units or a low pick rate."""
     return S.department_flags(_lines(_tables(spark, root)))
 
 
 def top_missing_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 SKU/title/department groups with the most missing units."""
     return S.top_missing_products(_lines(_tables(spark, root)))
 
 
 def product_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 SKU/title groups short-picked most often, with active days and last sighting."""
     return S.product_frequency(_lines(_tables(spark, root)))
 
 
 def repeated_products(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
+    """SKU groups short-picked more than once on the report day."""
     t = _tables(spark, root)
     return S.repeated_products(_lines(t, Filters(date_from=day, date_to=day)))
 
 
 def repeated_product_details(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
+    """Every line of the report day for each repeated SKU group."""
     t = _tables(spark, root)
     return S.repeated_product_details(_lines(t, Filters(date_from=day, date_to=day)))
 
 
 def daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per local creation day: tasks and their roll-up sums."""
     return S.daily_stats(_tasks(_tables(spark, root)))
 
 
 def hourly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per local hour of day: tasks and mean roll-ups."""
     return S.hourly_stats(_tasks(_tables(spark, root))).select(
         F.col("hour").cast("int"), "count", "avg_products", "avg_missing")
 
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks created per local day (not cumulative)."""
     t = _tables(spark, root)
     return S.daily_trend(dashboard_assemblies(t.assemblies))
 
 
 def critical_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Critical lines per department, blanks kept."""
     return S.critical_by_department(_lines(_tables(spark, root)))
 
 
 def critical_by_assembler(spark: SparkSession, root: str) -> DataFrame:
+    """Critical lines per picker."""
     return S.critical_by_assembler(_lines(_tables(spark, root)))
 
 
 def critical_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 SKU/title groups with the most missing units on critical lines."""
     return S.critical_by_product(_lines(_tables(spark, root)))
 
 
 def critical_by_time(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 local date-hour slots with the most critical lines."""
     return S.critical_by_time(_lines(_tables(spark, root)))
 
 
 def critical_total(spark: SparkSession, root: str) -> DataFrame:
+    """Number of critical lines in the dashboard scope."""
     return S.critical_total(_lines(_tables(spark, root)))
 
 
 def products_in_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard-scope lines with their parent's order, picker and creation time."""
     from shortfall.operators.reports import products_in_scope_columns
     return products_in_scope_columns(_lines(_tables(spark, root)))
 
@@ -135,26 +153,31 @@ def assemblies_with_department(spark: SparkSession, root: str, department: str =
 
 
 def chart_daily_assemblies(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: all tasks per local day."""
     t = _tables(spark, root)
     return C.chart_daily_assemblies(chart_assemblies(t.assemblies))
 
 
 def chart_assembler_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: the 10 busiest pickers with mean lines and missing units."""
     t = _tables(spark, root)
     return C.chart_assembler_performance(with_rollups(chart_assemblies(t.assemblies), t.products))
 
 
 def chart_department_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: the 10 departments with the most lines."""
     t = _tables(spark, root)
     return C.chart_department_distribution(t.products)
 
 
 def chart_missing_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Chart data: roll-up sums per local day over all tasks."""
     t = _tables(spark, root)
     return C.chart_missing_trend(with_rollups(chart_assemblies(t.assemblies), t.products))
 
 
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
+    """All four charts as aligned label and series arrays."""
     t = _tables(spark, root)
     tasks = with_rollups(chart_assemblies(t.assemblies), t.products)
     return C.chart_series(

@@ -37,10 +37,12 @@ def _write(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[
 
 
 def duplicate_assemblies(spark: SparkSession, root: str) -> DataFrame:
+    """Task keys held by more than one row, with their ids."""
     return M.duplicate_keys(_tables(spark, root).assemblies, M.ASSEMBLY_KEY)
 
 
 def duplicate_products(spark: SparkSession, root: str) -> DataFrame:
+    """Line keys held by more than one row, with their ids."""
     return M.duplicate_keys(_tables(spark, root).products, M.PRODUCT_KEY)
 
 
@@ -67,6 +69,7 @@ def dedup_products(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 
 def set_product_blacklist(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the admin log's ignore flags to lines; write lines and refreshed roll-ups."""
     t = _tables(spark, root)
     log = AD.admin_log(t.admin_actions)
     products, rollups, result = AD.set_product_blacklist(t.products, t.assemblies, log)
@@ -76,6 +79,7 @@ def set_product_blacklist(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def delete_products(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Delete the lines the admin log names; write the remaining lines."""
     t = _tables(spark, root)
     remaining, result = AD.delete_products(t.products, AD.admin_log(t.admin_actions))
     out = _out(spark, "delete_products", out_dir)
@@ -84,6 +88,7 @@ def delete_products(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def delete_cascade_assemblies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Delete the tasks the admin log names with all their lines."""
     t = _tables(spark, root)
     a, p, result = AD.delete_cascade_assemblies(t.assemblies, t.products, AD.admin_log(t.admin_actions))
     out = _out(spark, "delete_cascade_assemblies", out_dir)
@@ -92,6 +97,7 @@ def delete_cascade_assemblies(spark: SparkSession, root: str, out_dir: str | Non
 
 
 def delete_cascade_locations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Delete countries, cities and stores the admin log names, with cascades."""
     t = _tables(spark, root)
     dims = t.dims()
     removed = AD.removed_locations(AD.admin_log(t.admin_actions), dims)
@@ -107,6 +113,7 @@ def delete_cascade_locations(spark: SparkSession, root: str, out_dir: str | None
 
 
 def delete_set_null_staff(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Clear staff keys that point at dimension rows the admin log deletes."""
     t = _tables(spark, root)
     removed = AD.removed_locations(AD.admin_log(t.admin_actions), t.dims())
     staff, changed = AD.clear_staff_keys(t.staff, removed)
@@ -116,6 +123,7 @@ def delete_set_null_staff(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def delete_staff_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Delete staff the admin log names; clear their user on logged requests."""
     t = _tables(spark, root)
     staff, requests, result = AD.delete_users(t.staff, t.page_requests, AD.admin_log(t.admin_actions))
     out = _out(spark, "delete_staff_users", out_dir)
@@ -124,6 +132,7 @@ def delete_staff_users(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def bulk_update_staff(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the admin log's activate, deactivate and status actions to staff."""
     t = _tables(spark, root)
     staff, result = AD.bulk_update_staff(t.staff, AD.admin_log(t.admin_actions))
     out = _out(spark, "bulk_update_staff", out_dir)
@@ -132,6 +141,7 @@ def bulk_update_staff(spark: SparkSession, root: str, out_dir: str | None = None
 
 
 def patch_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply valid self-service profile patches to staff."""
     t = _tables(spark, root)
     staff, result = AD.patch_profiles(t.staff, AD.admin_log(t.admin_actions))
     out = _out(spark, "patch_profiles", out_dir)
@@ -205,34 +215,41 @@ PRESENCE_AS_OF = datetime(2026, 1, 1, 0, 0, tzinfo=timezone.utc)
 
 
 def staff_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Staff with resolved dimension names and display labels."""
     t = _tables(spark, root)
     return ST.staff_directory(t.staff, t.dims())
 
 
 def staff_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Staff ranked by last name, first name and id."""
     return ST.staff_listing(_tables(spark, root).staff)
 
 
 def staff_facets(spark: SparkSession, root: str, as_of: datetime = FACET_AS_OF) -> DataFrame:
+    """Working, active staff who joined in the calendar year of the reference time."""
     start, end = ST.year_bounds(as_of)
     return ST.staff_facets(_tables(spark, root).staff, ST.WORKING, True, start, end)
 
 
 def staff_presence(spark: SparkSession, root: str, as_of: datetime = PRESENCE_AS_OF) -> DataFrame:
+    """How to reach each staff member, whether away, minutes since last activity."""
     return ST.staff_presence(_tables(spark, root).staff, as_of)
 
 
 def dimension_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Children and users per dimension row."""
     t = _tables(spark, root)
     return ST.dimension_counts(t.dims(), t.staff)
 
 
 def location_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Listing labels of cities and stores with their parents."""
     t = _tables(spark, root)
     return ST.location_labels(t.cities, t.countries, t.stores)
 
 
 def touch_last_activity(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Set each staff member's last activity from the request log; write staff."""
     t = _tables(spark, root)
     staff = ST.touch_last_activity(t.staff, t.page_requests)
     w = _write(spark, _out(spark, "touch_last_activity", out_dir), {"staff": staff})
@@ -240,17 +257,21 @@ def touch_last_activity(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def search_assemblies(spark: SparkSession, root: str, text: str = '70000001 "анна сев"') -> DataFrame:
+    """Admin search over tasks by order, task id and picker."""
     return ST.search_assemblies(_tables(spark, root).assemblies, text)
 
 
 def search_products(spark: SparkSession, root: str, text: str = 'ламинат "8 мм"') -> DataFrame:
+    """Admin search over lines by SKU, title and parent order."""
     t = _tables(spark, root)
     return ST.search_products(t.products, t.assemblies, text)
 
 
 def search_staff(spark: SparkSession, root: str, text: str = "анна +7000") -> DataFrame:
+    """Admin search over staff by names, login, e-mail, phone and handle."""
     return ST.search_staff(_tables(spark, root).staff, text)
 
 
 def search_locations(spark: SparkSession, root: str, text: str = "ново ск") -> DataFrame:
+    """Admin search over the location and organisation dimensions."""
     return ST.search_locations(_tables(spark, root).dims(), text)

@@ -25,11 +25,13 @@ def _tables(spark: SparkSession, root: str) -> Tables:
 
 
 def shortage_table(spark: SparkSession, root: str, filters: Filters = TABLE_FILTERS) -> DataFrame:
+    """The filtered, labelled and numbered shortage table."""
     t = _tables(spark, root)
     return R.shortage_rows(t.assemblies, t.products, filters).select(*R.SHORTAGE_COLUMNS)
 
 
 def table_page(spark: SparkSession, root: str, number: int = 3, filters: Filters = TABLE_FILTERS) -> DataFrame:
+    """One page of the shortage table."""
     t = _tables(spark, root)
     rows = R.shortage_rows(t.assemblies, t.products, filters)
     return page(rows, number, TABLE_PAGE_SIZE).select(
@@ -38,55 +40,67 @@ def table_page(spark: SparkSession, root: str, number: int = 3, filters: Filters
 
 
 def table_totals(spark: SparkSession, root: str, filters: Filters = TABLE_FILTERS) -> DataFrame:
+    """Rows shown and tasks in scope above the shortage table."""
     t = _tables(spark, root)
     return R.table_totals(t.assemblies, t.products, filters)
 
 
 def scoped_assemblers(spark: SparkSession, root: str, filters: Filters = TABLE_FILTERS) -> DataFrame:
+    """Distinct picker values in the shortage table's scope."""
     t = _tables(spark, root)
     return R.scoped_assemblers(t.assemblies, t.products, filters)
 
 
 def scoped_zones(spark: SparkSession, root: str, filters: Filters = TABLE_FILTERS) -> DataFrame:
+    """Distinct zones in the shortage table's scope, ranked."""
     t = _tables(spark, root)
     return R.scoped_zones(t.assemblies, t.products, filters)
 
 
 def departments_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """All departments ranked as numbers first, then text."""
     return R.sorted_values(_tables(spark, root).products, "department_id", numeric=True)
 
 
 def departments_lexical(spark: SparkSession, root: str) -> DataFrame:
+    """All departments ranked in text order."""
     return R.sorted_values(_tables(spark, root).products, "department_id")
 
 
 def all_assemblers(spark: SparkSession, root: str) -> DataFrame:
+    """All non-blank picker names ranked in text order."""
     return R.sorted_values(_tables(spark, root).assemblies, "assembler").select("rank", "assembler")
 
 
 def assembly_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Detail header of each task with visible and critical counts and percent picked."""
     t = _tables(spark, root)
     return R.assembly_detail(t.assemblies, t.products)
 
 
 def record_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Display labels of tasks and lines."""
     t = _tables(spark, root)
     return R.record_labels(t.assemblies, t.products)
 
 
 def product_thumbnails(spark: SparkSession, root: str) -> DataFrame:
+    """Thumbnail address of each line's image."""
     return R.product_thumbnails(_tables(spark, root).products)
 
 
 def line_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Highlight class of each line: critical, short or complete."""
     return R.line_severity(_tables(spark, root).products)
 
 
 def derive_shortage(spark: SparkSession, root: str) -> DataFrame:
+    """Missing units and critical flag of each line."""
     return R.derive_shortage(_tables(spark, root).products)
 
 
 def refresh_assembly_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Fresh roll-ups of every task."""
     t = _tables(spark, root)
     return _refresh(t.assemblies, t.products)
 
@@ -105,6 +119,7 @@ def export_job(spark: SparkSession, root: str, filters: Filters = Filters(),
 
 
 def export_column_widths(spark: SparkSession, root: str, filters: Filters = Filters()) -> DataFrame:
+    """Sheet column widths of the export."""
     t = _tables(spark, root)
     rows = R.export_rows(t.assemblies, t.products, filters)
     return R.export_column_widths(rows, R.EXPORT_HEADERS)

@@ -36,10 +36,12 @@ def visit_log(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
 
 
 def visit_listing_page(spark: SparkSession, root: str) -> DataFrame:
+    """The newest visits with their user names."""
     t = _tables(spark, root)
     return V.visit_listing_page(V.visit_log(t.page_requests), t.staff)
 
 
 def search_visits(spark: SparkSession, root: str, text: str = "Statistics 203.0.113") -> DataFrame:
+    """Admin search over visits by URL, client address and user name."""
     t = _tables(spark, root)
     return V.search_visits(V.visit_log(t.page_requests), t.staff, text)
