@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shortfall.llm.texts import Words, flat, mix, slices
 from shortfall.session import checkpoint_dir
@@ -79,7 +80,7 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-@F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
 def measures(texts: pa.Array) -> pa.Array:
     """The counts that the rules look at, of each whole text; all 0 for null.
 
