@@ -9,9 +9,9 @@ So two permutations stand in for hundreds.  Documents that agree on a whole
 
 A bucket may hold a third of all documents, so its pairs are never listed.  One
 member is compared with all others first, which joins a group of copies at once.
-Only where a bucket then still holds unconnected documents, more members take
-that part, four times as many in each round, until every pair that could connect
-two groups has been compared.
+Documents whose buckets then still hold several groups - often because they
+share a long passage, without being alike - meet once more by their rarest
+shingles, of which two documents that are alike always share one.
 """
 
 from __future__ import annotations
@@ -20,17 +20,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from shortfall.llm.components import components
 from shortfall.llm.texts import Words, flat, lower_ascii, mix, slices
+from shortfall.operators.joins import keyed_join
 from shortfall.session import checkpoint_dir
 
 BANDS = 40
 BAND_ROWS = 5  # two sets that are 80 % alike miss all 40 bands once in 8 million times
 SIMILARITY = 80  # percent of the union
+SKETCH_BITS = 1024
+RARE = 32  # documents that may hold a shingle for it to count as rare
 
 
 def shingle_sets(texts: pa.Array, size: int = 2) -> list[np.ndarray]:
@@ -94,6 +97,26 @@ def set_sketch(texts: pa.Array) -> pa.Array:
                                        pa.array(bands, pa.list_(pa.int64()))], ["n_shingles", "set_id", "bands"])
 
 
+@F.arrow_udf(StructType([StructField("all", ArrayType(LongType())), StructField("sketch", ArrayType(LongType()))]))
+def shingles_of(texts: pa.Array) -> pa.Array:
+    """The set of each text, and one bit of each coordinate of a longer signature, 64 to a number."""
+    sets = [s for part in slices(texts) for s in shingle_sets(part)]
+    bits = [np.packbits((signature(s, SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64) if len(s) else [] for s in sets]
+    kind = pa.list_(pa.int64())
+    return pa.StructArray.from_arrays([pa.array([s.view(np.int64) for s in sets], kind), pa.array(bits, kind)], ["all", "sketch"])
+
+
+def _maybe_alike(a: str, b: str) -> Column:
+    """Whether two sketches agree in as many bits as those of alike sets do, five standard deviations less.
+
+    A bit agrees where the coordinates are equal, and else half the time.
+    """
+    agree = (1 + SIMILARITY / 100) / 2
+    most = SKETCH_BITS * (1 - agree) + 5 * (SKETCH_BITS * agree * (1 - agree)) ** 0.5
+    differ = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return differ <= most
+
+
 @F.arrow_udf(BooleanType())
 def alike(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether the full sets of two texts share enough of their union."""
@@ -109,41 +132,74 @@ def alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``a, b``) whose texts are alike."""
-    texts = docs.select("doc_id", "text")
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a, b``) whose texts are alike; only the texts that they name are shuffled."""
+    pairs = pairs.checkpoint()
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = keyed_join(texts, named, "doc_id")
     return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .filter(alike("text_a", "text_b")).select("a", "b").distinct())
+            .filter(alike("text_a", "text_b")).select("a", "b").distinct().checkpoint())
 
 
-def find_links(members: DataFrame, docs: DataFrame) -> DataFrame:
+def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, component`` of documents in buckets (``key, id``) that still hold several groups."""
+    grouped = members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    several = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("key"))
+    return grouped.join(several, "key", "left_semi").select("id", "component").distinct()
+
+
+def _by_rare_shingles(undecided: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (``a, b``) of different groups that are enough to compare, for all links between groups.
+
+    Of n shingles, two alike sets differ in a fifth of n at most, so the first
+    shingle that they share, in any common order, is among the first n/5 + 1 of
+    each.  Rare shingles come first here.  Documents that share a rare one are
+    few, and all of them are paired.
+
+    Documents whose first common shingle is a frequent one share nothing but
+    frequent ones, such as a passage that thousands quote.  They are put into
+    classes by which frequent shingles they hold, and meet only the *leader* of
+    each class, its smallest set.  A leader shares as much with another document
+    as any member does, and is no larger, so if two members are alike, each is
+    alike with the other's leader, and the leaders are alike too.
+    """
+    named = texts.join(undecided.withColumnRenamed("id", "doc_id"), "doc_id")
+    held = named.select(F.col("doc_id").alias("id"), "component", shingles_of("text").alias("s")).select(
+        "id", "component", "s.*").checkpoint()
+    sketches = held.select("id", "sketch")
+    held = held.select("id", "component", F.size("all").alias("size"), F.explode("all").alias("key"))
+    counts = held.groupBy("key").agg(F.count("*").alias("documents"))
+    order = Window.partitionBy("id").orderBy("documents", "key")
+    frequent = F.when(F.col("documents") > RARE, F.col("key"))
+    ranked = (held.join(counts, "key").withColumn("rank", F.row_number().over(order))
+              .withColumn("class", F.sum(F.xxhash64(frequent).cast("decimal(38,0)")).over(Window.partitionBy("id"))))
+    first = F.col("size") - F.ceil(F.col("size") * SIMILARITY / 100) + 1
+    keys = ranked.filter((F.col("rank") <= first) & (F.col("documents") > 1)).join(sketches, "id").checkpoint()
+    leaders = keys.groupBy("class", "component").agg(F.min(F.struct("size", "id")).alias("least")).select("least.id")
+    other = keys.select("key", F.col("id").alias("other"), F.col("component").alias("group"), F.col("size").alias("other_size"),
+                        F.col("sketch").alias("other_sketch"))
+    # Neither sets of which one is a fifth smaller than the other can be alike, nor those whose sketches differ much.
+    near = (F.col("component") != F.col("group")) & (
+        F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY) & _maybe_alike("sketch", "other_sketch")
+    rare = keys.filter(F.col("documents") <= RARE).join(other, "key").filter(near)
+    common = (keys.filter(F.col("documents") > RARE)
+              .join(other.join(leaders.withColumnRenamed("id", "other"), "other", "left_semi"), "key").filter(near))
+    return rare.union(common).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def find_groups(members: DataFrame, docs: DataFrame) -> DataFrame:
     """``id, component`` of documents that are linked, from their buckets (``key, id``)."""
-    spark = docs.sparkSession
     ends = members.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     members = members.join(ends, "key").checkpoint()
-    links = _confirmed(members.filter("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(),
-                       docs).checkpoint()
+    # The texts of documents that share a bucket at all, for both comparisons.
+    texts = keyed_join(docs.select("doc_id", "text"), members.select(F.col("id").alias("doc_id")).distinct(), "doc_id").checkpoint()
+    links = _confirmed(members.filter("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), texts)
     groups = components(links)
-    rest = members.filter("n > 2 and id <> first").select("key", "id")  # other pairs in the same bucket
-    share = 1
-    while True:
-        grouped = rest.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        mixed = (grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                            F.max("component").alias("high")).filter("low < high").select("key", "n"))
-        rest = grouped.join(mixed, "key").withColumn(
-            "leads", F.pmod(F.xxhash64("id", "key"), F.greatest(F.lit(1), F.ceil(F.col("n") / share))) == 0).checkpoint()
-        if rest.isEmpty():
-            return groups
-        leads = rest.filter("leads").select("key", F.col("id").alias("lead"), F.col("component").alias("group"))
-        pairs = (rest.join(leads, "key").filter(F.col("component") != F.col("group"))
-                 .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct())
-        found = _confirmed(pairs, docs).checkpoint()
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = components(links)
-        rest = rest.filter("not leads").select("key", "id")
-        share *= 4
+    undecided = _undecided(members.filter("n > 2").select("key", "id"), groups).checkpoint()
+    found = _confirmed(_by_rare_shingles(undecided, texts), texts)
+    return groups if found.isEmpty() else components(links.union(found))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -159,7 +215,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = (sketches.filter("n_shingles > 0").groupBy("set_id")
                .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")))
     buckets = classes.select(F.explode("bands").alias("key"), "id").distinct()
-    groups = find_links(buckets, docs)
+    groups = find_groups(buckets, docs)
     named = classes.select("set_id", "id").join(groups, "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component_id"))
     return (sketches.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")

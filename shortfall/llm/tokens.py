@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from shortfall.llm.texts import flat, slices
 
 # Texts encoded at once, and the bytes of distinct pieces remembered between batches.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 MEMORY_BYTES = 24 << 20
+CALL_PIECES = 1 << 14  # pieces given to the library at once: its results take far more memory than their ids
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -121,13 +122,15 @@ class Encoder:
         slots = pc.index_in(pieces, value_set=self.pieces)
         new = pieces.filter(slots.is_null())
         if len(new):
-            ids = self._encode(new)
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            fresh = np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum()))
+            counts, fresh = [], []
+            for start in range(0, len(new), CALL_PIECES):
+                ids = self._encode(new.slice(start, CALL_PIECES))
+                counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+                fresh.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(counts[-1].sum())))
             known = len(self.pieces)
             self.pieces = pa.concat_arrays([self.pieces, new])
-            self.ids = np.concatenate([self.ids, fresh])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+            self.ids = np.concatenate([self.ids, *fresh])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
             slots = slots.to_numpy(zero_copy_only=False)
             missing = np.isnan(slots)
             slots[missing] = np.arange(known, known + len(new))
