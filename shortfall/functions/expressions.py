@@ -51,9 +51,9 @@ def assembler_flag(total_missing: str | Column = "total_missing", limit: int = 1
 
 
 def collected_class(percent: str | Column = "percent_collected") -> Column:
-    """Detail-view class of the percent picked: below 50 low, below 80 medium, else good."""
+    """Detail-view class of the percent picked: below 50 danger, below 80 warning, else success."""
     p = _c(percent)
-    return F.when(p < 50, F.lit("low")).when(p < 80, F.lit("medium")).otherwise(F.lit("good"))
+    return F.when(p < 50, F.lit("danger")).when(p < 80, F.lit("warning")).otherwise(F.lit("success"))
 
 
 # --- local time ------------------------------------------------------------
@@ -149,7 +149,7 @@ def label_part(c: str | Column) -> Column:
 
 def visit_label(url: str | Column = "url", ts: str | Column = "timestamp") -> Column:
     """``url - time`` as a visit is listed; a NULL part prints as ``None``."""
-    return F.concat(label_part(url), F.lit(" - "), label_part(F.date_format(_c(ts), "yyyy-MM-dd HH:mm:ss")))
+    return F.concat(label_part(url), F.lit(" - "), label_part(F.date_format(_c(ts), "yyyy-MM-dd HH:mm")))
 
 
 def assembler_short(c: str | Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from shortfall.functions import expressions as X
 from shortfall.operators.joins import keyed_join
-from shortfall.operators.rollups import refresh_touched
+from shortfall.operators.rollups import assembly_rollups, refresh_touched
 
 
 
@@ -82,8 +82,10 @@ def set_product_blacklist(products: DataFrame, assemblies: DataFrame, log: DataF
     new_products = apply_flags(products, flags)
     touched = new_products.join(flags.select("id"), "id", "left_semi")
     rollups = refresh_touched(assemblies, new_products, touched.select("assembly_id"))
+    # From the lines alone, as some name a task that isn't stored.
+    lines = keyed_join(new_products, touched.select("assembly_id").distinct(), "assembly_id")
     result = touched.select(F.col("id").alias("product_id"), "assembly_id", "black_list").join(
-        rollups, "assembly_id", "left").select(
+        assembly_rollups(lines), "assembly_id", "left").select(
         "product_id", "assembly_id", "black_list",
         F.coalesce("products_count", F.lit(0).cast("long")).alias("products_count"),
         F.coalesce("total_missing_quantity", F.lit(0).cast("long")).alias("total_missing_quantity"))

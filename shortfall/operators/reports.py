@@ -44,7 +44,7 @@ def shortage_rows(assemblies: DataFrame, products: DataFrame, f: Filters) -> Dat
         X.or_default("department_id", DASH).alias("department_id"),
         X.or_default("title", NO_TITLE).alias("title"),
         "quantity", "collected_quantity",
-        F.col("missing_quantity").cast("int").alias("missing_quantity"),
+        F.col("missing_quantity").try_cast("int").alias("missing_quantity"),
         "is_critical",
     )
     order = [F.desc("created_at"), F.asc("order_number"), F.asc("task_id"), F.asc("assembly_id"),
@@ -219,7 +219,7 @@ def nested_assemblies(assemblies: DataFrame, products: DataFrame) -> DataFrame:
     lines = with_shortage(products).select(
         "assembly_id",
         F.struct(F.negative("missing_quantity").alias("_k"), F.col("id").alias("_i"),
-                 *[F.col(c).cast("int").alias(c) if c == "missing_quantity" else F.col(c)
+                 *[F.col(c).try_cast("int").alias(c) if c == "missing_quantity" else F.col(c)
                    for c in NESTED_LINE_FIELDS]).alias("line"))
     per_task = lines.groupBy("assembly_id").agg(F.array_sort(F.collect_list("line")).alias("_lines"))
     visible = with_shortage(products.filter(~F.col("black_list"))).groupBy("assembly_id").agg(
@@ -261,13 +261,13 @@ def product_thumbnails(products: DataFrame, cdn_host: str = X.CDN_HOST) -> DataF
 
 def line_severity(products: DataFrame) -> DataFrame:
     m = X.missing_units()
-    return products.select("id", m.cast("int").alias("missing_quantity"),
+    return products.select("id", m.try_cast("int").alias("missing_quantity"),
                            X.line_severity(m).alias("severity"))
 
 
 def derive_shortage(products: DataFrame) -> DataFrame:
     m = X.missing_units()
-    return products.select("id", m.cast("int").alias("missing_quantity"),
+    return products.select("id", m.try_cast("int").alias("missing_quantity"),
                            X.is_critical(m).alias("is_critical"))
 
 
@@ -275,5 +275,5 @@ def products_in_scope_columns(lines: DataFrame) -> DataFrame:
     return lines.select(
         "id", "assembly_id", "order_number", "assembler", "parent_created_at", "lm_code",
         "department_id", "title", "quantity", "collected_quantity",
-        F.col("missing_quantity").cast("int").alias("missing_quantity"), "is_critical", "black_list")
+        F.col("missing_quantity").try_cast("int").alias("missing_quantity"), "is_critical", "black_list")
 

@@ -10,10 +10,11 @@ many users never multiplies rows.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions import expressions as X
@@ -81,16 +82,30 @@ def date_preset_bounds(preset: str, as_of: datetime, tz: str = REPORT_ZONE) -> t
     raise ValueError(f"unknown date preset {preset!r}")
 
 
-def dimension_listing(dims: dict[str, DataFrame], kind: str) -> DataFrame:
-    """A dimension in listing order: by name; cities by country then name; stores by city then name."""
-    if kind == "cities":
-        rows = dims["cities"].join(_names(dims["countries"], "country_id", "parent"), "country_id", "left")
-    elif kind == "stores":
-        rows = dims["stores"].join(_names(dims["cities"], "city_id", "parent"), "city_id", "left")
-    else:
-        rows = dims[kind].withColumn("parent", F.lit(None).cast("string"))
-    order = [F.asc_nulls_first("parent"), F.asc("name"), F.asc("id")]
-    return number_rows(rows.select("id", "name", "parent"), order, "rank")
+def dimension_listing(dims: dict[str, DataFrame]) -> DataFrame:
+    """All dimensions in listing order: by name; cities by country, stores by city, then name.
+
+    The dimensions have a fixed size, so a window per kind is small.
+    """
+    kinds = {"countries": ("country", None), "cities": ("city", "country_id"), "stores": ("store", "city_id"),
+             "roles": ("role", None), "departments": ("department", None)}
+    rows = [dims[table].select(F.lit(kind).alias("kind"), "id", "name",
+                               (F.col(parent) if parent else F.lit(None)).cast("long").alias("parent_id"))
+            for table, (kind, parent) in kinds.items()]
+    order = Window.partitionBy("kind").orderBy(F.asc_nulls_last("parent_id"), "name", F.desc("id"))
+    return reduce(DataFrame.unionByName, rows).select(
+        "kind", F.row_number().over(order).cast("long").alias("rank"), "id", "name", "parent_id")
+
+
+def staff_admin_listing(staff: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """All staff, newest joined first, with the names of what they belong to."""
+    cities = city_labels(dims["cities"], dims["countries"]).select(F.col("id").alias("city_id"), F.col("label").alias("city"))
+    named = staff.join(cities, "city_id", "left")
+    for table, key in (("countries", "country"), ("roles", "role"), ("departments", "department"), ("stores", "store")):
+        named = named.join(_names(dims[table], f"{key}_id", key), f"{key}_id", "left")
+    shown = named.select("id", "username", X.display_name().alias("display_name"), "email", "role", "department", "store",
+                         "status_work", "city", "country", "is_active", "is_staff", "date_joined")
+    return number_rows(shown, [F.desc("date_joined"), F.desc("id")], "rank").select("rank", *shown.drop("date_joined").columns)
 
 
 def filter_facets(df: DataFrame, selections: dict, date_column: str | None = None,

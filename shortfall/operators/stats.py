@@ -154,7 +154,7 @@ def top_missing_products(lines: DataFrame, k: int = 20) -> DataFrame:
     agg = lines.groupBy("lm_code", "title", "department_id").agg(
         F.sum("missing_quantity").alias("total_missing"),
         F.count(F.lit(1)).alias("occurrences"),
-        F.max("missing_quantity").cast("int").alias("max_missing"),
+        F.max("missing_quantity").try_cast("int").alias("max_missing"),
         F.count_distinct("assembly_id").alias("assemblies_count"),
         F.count_distinct("assembler").alias("assemblers_count"),
     ).withColumn("avg_missing", F.col("total_missing") / F.col("occurrences"))
@@ -195,7 +195,7 @@ def repeated_product_details(day_lines: DataFrame, tz: str = REPORT_ZONE) -> Dat
         F.col("lm_code").alias("_d_lm_code"),
         F.col("id").alias("product_id"),
         "order_number",
-        F.col("missing_quantity").cast("int").alias("missing_quantity"),
+        F.col("missing_quantity").try_cast("int").alias("missing_quantity"),
         X.local_format("parent_created_at", "HH:mm", tz).alias("time"),
         "assembler",
     )

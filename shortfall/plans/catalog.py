@@ -12,6 +12,11 @@ from shortfall.plans import dashboard, ingest, maintenance, reports, streams, vi
 SQL_DIR = Path(__file__).with_name("sql")
 
 JOBS = {
+    "assembler_flags": dashboard.assembler_flags,
+    "assembly_pick_class": reports.assembly_pick_class,
+    "visit_labels": visits.visit_labels,
+    "dimension_listing": maintenance.dimension_listing,
+    "staff_admin_listing": maintenance.staff_admin_listing,
     "total_stats": dashboard.total_stats,
     "assembler_stats": dashboard.assembler_stats,
     "filtered_assembler_stats": dashboard.filtered_assembler_stats,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortfall.functions import expressions as X
 from shortfall.operators import charts as C
 from shortfall.operators import stats as S
 from shortfall.operators.rollups import with_rollups
@@ -194,3 +195,10 @@ def dashboard_document(spark: SparkSession, root: str, date_from: str | None = N
     from shortfall.plans.document import statistics_document
     t = _tables(spark, root)
     return statistics_document(t.assemblies, t.products, Filters(date_from=date_from, date_to=date_to))
+
+
+def assembler_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Pickers with their missing units, flagged above 100."""
+    label = F.when(F.coalesce("assembler", F.lit("")) == "", "Не указан").otherwise(F.col("assembler"))
+    return assembler_stats(spark, root).select(
+        "assembler", label.alias("label"), "total_missing", X.assembler_flag().alias("high_missing"))

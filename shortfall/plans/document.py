@@ -25,8 +25,7 @@ def _as_array(df: DataFrame, name: str, order: list[Column]) -> DataFrame:
         F.transform("_a", lambda e: e["_v"]).alias(name))
 
 
-def statistics_document(assemblies: DataFrame, products: DataFrame, f: Filters,
-                        critical_top: int = 5) -> DataFrame:
+def statistics_document(assemblies: DataFrame, products: DataFrame, f: Filters) -> DataFrame:
     scoped = dashboard_assemblies(assemblies, products, f)
     lines = lines_in_scope(products, scoped)
     tasks = with_rollups(scoped, products)
@@ -47,23 +46,26 @@ def statistics_document(assemblies: DataFrame, products: DataFrame, f: Filters,
                             [F.negative(F.col("total_missing")), F.col("department_id")])
     top = _as_array(S.top_missing_products(lines), "top_missing_products", [F.col("rank")])
     freq = _as_array(S.product_frequency(lines), "product_frequency", [F.col("rank")])
-    crit_dept = _as_array(
-        S.critical_by_department(lines).orderBy(F.desc("count"), F.asc_nulls_first("department_id"))
-        .limit(critical_top), "by_department", [F.negative(F.col("count")), F.col("department_id")])
+    daily = _as_array(S.daily_stats(tasks, f.tz), "daily_stats", [F.col("date")])
+    hourly = _as_array(S.hourly_stats(tasks, f.tz), "hourly_stats", [F.col("hour")])
+    trend = _as_array(S.daily_trend(scoped, f.tz), "daily_trend", [F.col("date")])
+    crit_dept = _as_array(S.critical_by_department(lines), "by_department",
+                          [F.negative(F.col("count")), F.col("department_id")])
     crit_asm = _as_array(S.critical_by_assembler(lines), "by_assembler",
                          [F.negative(F.col("count")), F.col("assembler")])
-    crit_prod = _as_array(S.critical_by_product(lines, critical_top), "by_product", [F.col("rank")])
+    crit_prod = _as_array(S.critical_by_product(lines), "by_product", [F.col("rank")])
     crit_time = _as_array(S.critical_by_time(lines), "by_time", [F.col("rank")])
     crit_total = S.critical_total(lines)
     critical = (crit_total.crossJoin(crit_dept).crossJoin(crit_asm).crossJoin(crit_prod)
                 .crossJoin(crit_time).select(F.struct("*").alias("critical_stats")))
     one_row = (period.crossJoin(total).crossJoin(assemblers).crossJoin(departments)
-               .crossJoin(top).crossJoin(freq).crossJoin(critical))
+               .crossJoin(top).crossJoin(freq).crossJoin(daily).crossJoin(hourly).crossJoin(trend)
+               .crossJoin(critical))
     return one_row.select(
         "period_from", "period_to",
         F.to_json(F.struct(
             F.struct("period_from", "period_to").alias("period"),
             "total_stats", "assembler_stats", "department_stats", "top_missing_products",
-            "product_frequency", "critical_stats",
+            "product_frequency", "daily_stats", "hourly_stats", "daily_trend", "critical_stats",
         ), {"ignoreNullFields": "false"}).alias("document"),
     )

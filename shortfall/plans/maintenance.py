@@ -275,3 +275,14 @@ def search_staff(spark: SparkSession, root: str, text: str = "анна +7000") -
 def search_locations(spark: SparkSession, root: str, text: str = "ново ск") -> DataFrame:
     """Admin search over the location and organisation dimensions."""
     return ST.search_locations(_tables(spark, root).dims(), text)
+
+
+def dimension_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Countries, cities, stores, roles and departments, each in its listing order."""
+    return ST.dimension_listing(_tables(spark, root).dims())
+
+
+def staff_admin_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Staff, newest joined first, with the names of role, department, store, city and country."""
+    t = _tables(spark, root)
+    return ST.staff_admin_listing(t.staff, t.dims())

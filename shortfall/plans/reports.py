@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shortfall.functions import expressions as X
 from shortfall.operators import reports as R
 from shortfall.operators.ordering import page
 from shortfall.operators.rollups import refresh_assembly_metrics as _refresh
@@ -135,3 +137,9 @@ def nested_assemblies(spark: SparkSession, root: str, out_dir: str | None = None
     written = spark.read.parquet(f"{folder}/nested_assemblies.parquet")
     written.write.json(f"{folder}/nested_assemblies.json")
     return written
+
+
+def assembly_pick_class(spark: SparkSession, root: str) -> DataFrame:
+    """Class of each task by percent picked; none for a task without a visible line."""
+    return assembly_detail(spark, root).select("id", "percent_collected", F.when(
+        F.col("visible_products") > 0, X.collected_class()).alias("pick_class"))

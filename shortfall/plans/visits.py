@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortfall.functions import expressions as X
 from shortfall.operators import visits as V
 from shortfall.session import prepare, work_dir
 from shortfall.sources.tables import PAGE_VISITS, Tables, table_path
@@ -45,3 +46,8 @@ def search_visits(spark: SparkSession, root: str, text: str = "Statistics 203.0.
     """Admin search over visits by URL, client address and user name."""
     t = _tables(spark, root)
     return V.search_visits(V.visit_log(t.page_requests), t.staff, text)
+
+
+def visit_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Display label of each visit: its page and minute."""
+    return V.visit_log(_tables(spark, root).page_requests).select("request_id", X.visit_label().alias("label"))

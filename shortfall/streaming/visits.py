@@ -109,7 +109,11 @@ class VisitStream:
         self._write(self.final, max(done), visits, live, waiting, clock)
 
     def visits(self) -> DataFrame:
-        parts = [self.store.read_all("page_visits"), self.final.read_all("page_visits")]
+        # Rows flushed after an earlier batch were still pending, so later batches have released them too.
+        last = max(self.store.committed(), default=None)
+        flushed = self.final.committed().get(last)
+        parts = [self.store.read_all("page_visits"),
+                 self.final.read(flushed, "page_visits").withColumn("batch_id", F.lit(last)) if flushed else None]
         frames = [p for p in parts if p is not None]
         if not frames:
             return self.spark.createDataFrame([], PENDING)

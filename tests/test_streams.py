@@ -44,9 +44,9 @@ def test_visit_stream_equals_batch_across_restart(spark):
     folder, paths = _split(spark, "page_requests", "request_id", 4)
     out = tempfile.mkdtemp(prefix="shortfall-visits-")
     _release(paths[:2])
-    visit_stream(spark, ROOT, out, source=folder, glob="*.parquet", files_per_batch=1, finish=False)
+    visit_stream(spark, ROOT, out, source=folder, files_per_batch=1, finish=False)
     _release(paths[2:])
-    got = visit_stream(spark, ROOT, out, source=folder, glob="*.parquet", files_per_batch=1)
+    got = visit_stream(spark, ROOT, out, source=folder, files_per_batch=1)
     expected = visit_log(scan_table(spark, ROOT, "page_requests"))
     assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
 
@@ -58,9 +58,9 @@ def test_ingest_stream_equals_batch_across_restart(spark):
     folder, paths = _split(spark, "picking_messages", "seq", 3)
     out = tempfile.mkdtemp(prefix="shortfall-ingest-")
     _release(paths[:1])
-    ingest_stream(spark, ROOT, out, source=folder, glob="*.parquet", files_per_batch=1)
+    ingest_stream(spark, ROOT, out, source=folder, files_per_batch=1)
     _release(paths[1:])
-    got = ingest_stream(spark, ROOT, out, source=folder, glob="*.parquet", files_per_batch=1)
+    got = ingest_stream(spark, ROOT, out, source=folder, files_per_batch=1)
     res = apply_messages(scan_table(spark, ROOT, "picking_messages"), scan_table(spark, ROOT, "assemblies"),
                          scan_table(spark, ROOT, "products"))
     expected = task_results(res.assemblies, res.products, res.touched_tasks)
@@ -73,12 +73,31 @@ def test_live_metrics_equal_batch_across_restart(spark):
     folder, paths = _split(spark, "admin_actions", "action_id", 3)
     out = tempfile.mkdtemp(prefix="shortfall-metrics-")
     _release(paths[:1])
-    live_assembly_metrics(spark, ROOT, out, source=folder, glob="*.parquet", files_per_batch=1)
+    live_assembly_metrics(spark, ROOT, out, source=folder, files_per_batch=1)
     _release(paths[1:])
-    got = live_assembly_metrics(spark, ROOT, out, source=folder, glob="*.parquet", files_per_batch=1)
+    got = live_assembly_metrics(spark, ROOT, out, source=folder, files_per_batch=1)
     products = scan_table(spark, ROOT, "products")
     log = admin_log(scan_table(spark, ROOT, "admin_actions"))
     flagged = apply_flags(products, product_flag_changes(log, products))
     remaining = flagged.join(deleted_product_ids(log, products), "id", "left_anti")
     expected = refresh_assembly_metrics(scan_table(spark, ROOT, "assemblies"), remaining)
     assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    """A table written by Spark is a folder of part files; a stream over it gives what the single file gives."""
+    for name in ("page_requests", "staff"):
+        scan_table(spark, ROOT, name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert visit_stream(spark, scratch_dir).count() == visit_stream(spark, ROOT).count() > 0
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        visit_stream(spark, f"{scratch_dir}/nothing")
+
+
+def test_visit_stream_goes_on_after_it_was_finished(spark):
+    folder, paths = _split(spark, "page_requests", "request_id", 2)
+    out = tempfile.mkdtemp(prefix="shortfall-visits-")
+    _release(paths[:1])
+    visit_stream(spark, ROOT, out, source=folder)
+    _release(paths[1:])
+    got = visit_stream(spark, ROOT, out, source=folder)
+    assert rows_of(got.toPandas()) == rows_of(visit_log(scan_table(spark, ROOT, "page_requests")).toPandas())
