@@ -17,7 +17,7 @@ from shortfall.llm.near_duplicates import keep_first
 from shortfall.llm.packing import pack_documents
 from shortfall.llm.quality_rules import keep_good
 from shortfall.llm.queries import length_domain
-from shortfall.llm.texts import documents
+from shortfall.llm.texts import bound_transfers, documents
 from shortfall.llm.tokens import token_count, tokenizer_path
 from shortfall.session import work_dir
 
@@ -26,21 +26,25 @@ TOKENIZER = "byte_bpe_50k.json"
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus is labelled with."""
+    bound_transfers(spark)
     return keep_identified(docs)
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without faults that the rules or their host's record refuse."""
+    bound_transfers(spark)
     return keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    bound_transfers(spark)
     return keep_first(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that domains and languages weigh more alike, none of them twice."""
+    bound_transfers(spark)
     plan = Mix(levels=("_domain", "lang", "source"), passes=1)
     drawn = mix_documents(docs.withColumn("_domain", length_domain()), token_count("text", tokenizer_path(TOKENIZER)), plan)
     return drawn.filter("copies > 0").select(*docs.columns)
@@ -48,6 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in training sequences of 2048 tokens."""
+    bound_transfers(spark)
     return pack_documents(docs, tokenizer_path(TOKENIZER), end_id=1)
 
 

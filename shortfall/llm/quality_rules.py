@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shortfall.llm.texts import Words, flat, mix, slices
+from shortfall.operators.joins import keyed_join
 from shortfall.session import checkpoint_dir
 
 WINDOW = 8  # words
@@ -140,11 +141,11 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "sou
 
 def keep_good(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
     """The documents that the rules and their host's verdict keep, with all their columns."""
-    m = F.col("_found.m")
-    found = docs.withColumn("_found", F.struct(F.coalesce(host, F.lit("")).alias("host"), measures("text").alias("m")))
-    judged = found.select("_found.host", (refused(m, limits) | doubtful(m, limits)).alias("failed"))
-    verdicts = host_verdicts(judged, limits).select(F.struct("host", "distrusted").alias("_verdict"))
-    return (found.filter(~refused(m, limits))
-            .join(verdicts, F.col("_found.host") == F.col("_verdict.host"))
-            .filter(~(doubtful(m, limits) & F.col("_verdict.distrusted")))
-            .select(*[docs[c] for c in docs.columns]))
+    m = F.col("_found")
+    # Not deterministic, for Spark: else it would measure a text again for each use of a count.
+    found = docs.withColumn("_found", measures.asNondeterministic()("text")).withColumn("_host", F.coalesce(host, F.lit("")))
+    judged = found.select(F.col("_host").alias("host"), (refused(m, limits) | doubtful(m, limits)).alias("failed"))
+    distrusted = host_verdicts(judged, limits).filter("distrusted").select(F.col("host").alias("_suspect"))
+    # Only doubtful documents have a suspect host, so the others match none.
+    suspects = found.filter(~refused(m, limits)).withColumn("_suspect", F.when(doubtful(m, limits), F.col("_host")))
+    return keyed_join(suspects, distrusted, "_suspect", "left_anti").select(*docs.columns)

@@ -16,14 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Texts handled at once inside a task; one longer text is still handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+# Texts sent to a Python worker at once.
+TRANSFER_BYTES = 8 << 20
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """The ``documents`` table of a table folder."""
+    bound_transfers(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+def bound_transfers(spark: SparkSession) -> None:
+    """Let Arrow batches follow a byte budget, as ten thousand texts can take any amount of memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TRANSFER_BYTES))
+
+
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``(data, bounds)``: the UTF-8 bytes of all texts and where each begins; nulls are empty."""
     if texts.null_count:
