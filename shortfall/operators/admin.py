@@ -11,17 +11,16 @@ shared by all of them:
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shortfall.functions import expressions as X
 from shortfall.operators.joins import keyed_join
 from shortfall.operators.rollups import assembly_rollups, refresh_touched
-
+from shortfall.sources.messages import URL
 
 
 def log_order() -> Column:
@@ -259,179 +258,155 @@ PRODUCT_RULES = {"lm_code": (50, True), "department_id": (10, False), "source":
                  "image_url": (500, False)}
 ASSEMBLY_RULES = {"order_number": (50, True), "task_id": (100, True), "status_str": (50, True),
                   "assembly_zone": (50, False), "assembler": (255, False), "source_system": (100, True)}
-INT32 = (-(2 ** 31), 2 ** 31 - 1)
-
-_EDIT_STATE = ["lm_code", "quantity", "collected_quantity", "assembly_id", "order_number", "task_id"]
-
-EDIT_RESULT = T.StructType([
-    T.StructField("model", T.StringType()), T.StructField("target_id", T.LongType()),
-    T.StructField("action_id", T.LongType()), T.StructField("acted_at", T.TimestampType()),
-    T.StructField("field", T.StringType()), T.StructField("value", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("key", T.StringType()),
-])
-
-
-def _parse(kind: str, value):
-    """Parsed value and whether it parses."""
-    if kind == "str":
-        return value, True
-    if value is None:
-        return None, False
-    text = str(value).strip()
-    if kind == "int":
-        try:
-            n = int(text)
-        except ValueError:
-            return None, False
-        return n, INT32[0] <= n <= INT32[1]
-    if kind == "bool":
-        low = text.lower()
-        return low == "true", low in ("true", "false")
-    try:
-        datetime.fromisoformat(text)
-    except ValueError:
-        return None, False
-    return text, True
-
-
-def _key_text(v) -> str:
-    if isinstance(v, float) and v.is_integer():
-        return str(int(v))
-    return str(v)
-
-
-def _url_ok(v) -> bool:
-    if v is None or v == "":
-        return True
-    import re
-    return bool(re.match(r"^(https?|ftp)://[^\s/?#]+[^\s]*$", v, re.IGNORECASE))
-
-
-def _fold_row_edits(rows: list, out: list) -> None:
-    """Apply one row's edits (sorted by log order) against its stored state."""
-    first = rows[0]
-    model = first["model"]
-    state = {c: first[f"s_{c}"] for c in _EDIT_STATE}
-    state = {k: (None if v is None or (isinstance(v, float) and pd.isna(v)) else v) for k, v in state.items()}
-    rules = PRODUCT_RULES if model == "product" else ASSEMBLY_RULES
-    editable = EDITABLE[model]
-    for r in rows:
-        field, value = r["field"], r["value"]
-        status, reason, key = "applied", None, None
-        if field not in editable:
-            status, reason = "ignored", "field not editable"
-        elif r["pre_refused"]:
-            status, reason = "refused", "key equals another row's"
-        else:
-            parsed, ok = _parse(editable[field], value)
-            if not ok:
-                status, reason = "refused", "value does not parse"
-            elif field in rules:
-                limit, required = rules[field]
-                if (required and (parsed is None or parsed == "")) or (parsed is not None and len(parsed) > limit):
-                    status, reason = "refused", "length or emptiness rule"
-                elif field == "image_url" and not _url_ok(parsed):
-                    status, reason = "refused", "invalid URL"
-            if status == "applied" and field in ("quantity", "collected_quantity"):
-                q = parsed if field == "quantity" else state["quantity"]
-                c = parsed if field == "collected_quantity" else state["collected_quantity"]
-                if q is not None and c is not None and int(c) > int(q):
-                    status, reason = "refused", "collected above quantity"
-            if status == "applied":
-                if field in _EDIT_STATE:
-                    state[field] = parsed
-                # Saving the row checks its whole key, whichever field changed.
-                if model == "product":
-                    key = "|".join(_key_text(state[k]) for k in ("assembly_id", "lm_code", "quantity",
-                                                                  "collected_quantity"))
+RULES = {"product": PRODUCT_RULES, "assembly": ASSEMBLY_RULES}
+
+# A row's key as (a, b, quantity, collected): task id and SKU of a line, order and task number of a task.
+KEY = ["a", "b", "quantity", "collected"]
+KEY_PART = {"order_number": 0, "lm_code": 1, "task_id": 1, "quantity": 2, "collected_quantity": 3}
+
+NOT_EDITABLE = "field not editable"
+
+
+def _breaks_rule(model: str, field: str, value: Column) -> Column:
+    """Whether a value breaks its field's own rule on length, emptiness or URL."""
+    limit, required = RULES[model][field]
+    broken = F.coalesce(F.length(value) > limit, F.lit(False))
+    if required:
+        broken = broken | value.isNull() | (value == "")
+    if field == "image_url":
+        broken = broken | F.coalesce((value != "") & ~value.rlike(URL), F.lit(False))
+    return broken
+
+
+def _fault(model: str) -> Column:
+    """Why an edit can't apply whatever its row holds, or NULL."""
+    field, value = F.col("field"), F.col("value")
+    reason = F.when(~F.coalesce(field.isin(list(EDITABLE[model])), F.lit(False)), F.lit(NOT_EDITABLE))
+    for name, kind in EDITABLE[model].items():
+        if kind != "str":
+            reason = reason.when((field == name) & _typed(kind, value).isNull(), F.lit("value does not parse"))
+        elif name in RULES[model]:
+            reason = reason.when((field == name) & _breaks_rule(model, name, value),
+                                 F.lit("length, emptiness or URL rule"))
+    return reason
+
+
+def _standing(table: DataFrame, model: str) -> DataFrame:
+    """``model, target_id``, key and the fields that break a rule, of each stored row."""
+    none = F.lit(None).cast("int")
+    key = ([F.col("assembly_id").cast("string"), F.col("lm_code"), F.col("quantity"), F.col("collected_quantity")]
+           if model == "product" else [F.col("order_number"), F.col("task_id"), none, none])
+    broken = [F.when(_breaks_rule(model, f, F.col(f)), F.lit(f)) for f in RULES[model]]
+    return table.select(F.lit(model).alias("model"), F.col("id").alias("target_id"),
+                        *[part.alias(name) for part, name in zip(key, KEY)],
+                        F.array_compact(F.array(*broken)).alias("broken"))
+
+
+def _groups(held: DataFrame) -> DataFrame:
+    """``model, target_id, group`` from the slots (``a, b``) that each row may ever hold.
+
+    Rows that may hold the same slot share a group.  Each row takes the smallest
+    group around it until none changes, which is at once unless keys are edited.
+    """
+    row, slot = ["model", "target_id"], ["model", "slot"]
+    held = held.distinct().withColumn("group", F.col("target_id")).checkpoint()
+    while True:
+        by_slot = held.groupBy(*slot).agg(F.min("group").alias("least"))
+        by_row = held.join(by_slot, slot).groupBy(*row).agg(F.min("least").alias("least"))
+        held = held.join(by_row, row).checkpoint()
+        if held.filter("least <> group").isEmpty():
+            return held.select(*row, "group").distinct()
+        held = held.select(*row, "slot", F.col("least").alias("group"))
+
+
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk groups one after another, each group's rows before its edits in log order."""
+    group, rows, holders = None, {}, {}
+    for batch in batches:
+        reasons = []
+        for r in batch.to_pylist():
+            if (r["model"], r["group"]) != group:
+                group, rows, holders = (r["model"], r["group"]), {}, {}
+            target, reason = r["target_id"], r["fault"]
+            if not r["is_edit"]:
+                key = tuple(r[part] for part in KEY)
+                if target not in rows:
+                    rows[target] = key, set(r["broken"])
+                    holders.setdefault(key, set()).add(target)
+            elif reason is None:
+                old, broken = rows[target]
+                new, part = list(old), KEY_PART.get(r["field"])
+                if part is not None:
+                    new[part] = r["value"] if part < 2 else r["number"]
+                new, broken = tuple(new), broken - {r["field"]}
+                if broken:
+                    reason = "another field breaks its rule"
+                elif None not in new[2:] and new[3] > new[2]:
+                    reason = "collected above quantity"
+                elif holders.get(new, set()) - {target}:
+                    reason = "key equals another row's"
                 else:
-                    key = f"{state['order_number']}|{state['task_id']}"
-        out.append((model, r["target_id"], r["action_id"], r["acted_at"], field, value, status, reason, key))
-
-
-def _fold_edits(batches):
-    """Walk edits sorted by (model, row, log order); fold each row's edits in turn."""
-    columns = [f.name for f in EDIT_RESULT.fields]
-    current, rows = None, []
-    for pdf in batches:
-        out: list = []
-        for r in pdf.to_dict("records"):
-            key = (r["model"], r["target_id"])
-            if key != current and rows:
-                _fold_row_edits(rows, out)
-                rows = []
-            current = key
-            rows.append(r)
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-    if rows:
-        out = []
-        _fold_row_edits(rows, out)
-        yield pd.DataFrame(out, columns=columns)
-
-
-def _keys(df: DataFrame, model: str) -> DataFrame:
-    if model == "product":
-        key = F.concat_ws("|", F.col("assembly_id").cast("string"), "lm_code",
-                          F.col("quantity").cast("string"), F.col("collected_quantity").cast("string"))
-    else:
-        key = F.concat_ws("|", "order_number", "task_id")
-    return df.select(F.col("id").alias("_other_id"), key.alias("key"))
-
-
-def edit_outcomes(assemblies: DataFrame, products: DataFrame, log: DataFrame, rounds: int = 3) -> DataFrame:
+                    holders[old].discard(target)
+                    holders.setdefault(new, set()).add(target)
+                    rows[target] = new, broken
+            reasons.append(reason)
+        names = ["model", "target_id", "action_id", "acted_at", "field", "value"]
+        found = pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(reasons, pa.string())],
+                                           [*names, "reason"])
+        yield found.filter(batch.column("is_edit"))
+
+
+def edit_outcomes(assemblies: DataFrame, products: DataFrame, log: DataFrame) -> DataFrame:
     """Every edit of an existing task or line, marked applied, refused or ignored.
 
-    Edits of one row are folded in log order by a small pandas function that
-    walks partitions sorted by (model, row, log order), so rows are spread
-    over all tasks and no group is ever gathered.  A key change that would equal another row's
-    stored key is refused and the row's edits are folded again.
+    An edit is judged against its whole row and all other rows as earlier edits
+    left them.  Only rows that may ever hold the same key depend on each other,
+    so these form a group, and partitions sorted by group are walked in log
+    order.  Of rows that no edit names, one for each key stands for all.
     """
-    acts = pick(log, ["product", "assembly"], ["edit"])
-    p_state = products.select(F.col("id").alias("target_id"), F.lit("product").alias("model"),
-                              *[F.col(c).alias(f"s_{c}") if c in products.columns else F.lit(None).alias(f"s_{c}")
-                                for c in _EDIT_STATE])
-    a_state = assemblies.select(F.col("id").alias("target_id"), F.lit("assembly").alias("model"),
-                                *[F.col(c).alias(f"s_{c}") if c in assemblies.columns else F.lit(None).alias(f"s_{c}")
-                                  for c in _EDIT_STATE])
-    state = p_state.select(*[F.col(c).cast("string") if c != "target_id" and c != "model" else F.col(c)
-                             for c in p_state.columns]).unionByName(
-        a_state.select(*[F.col(c).cast("string") if c != "target_id" and c != "model" else F.col(c)
-                         for c in a_state.columns]))
-    targets = acts.select("model", "target_id").filter(F.col("target_id").isNotNull()).distinct()
-    edits = acts.join(keyed_join(state, targets, ["model", "target_id"]), ["model", "target_id"], "inner").select(
-        "model", "target_id", "action_id", "acted_at", "field", "value", *[f"s_{c}" for c in _EDIT_STATE])
-    edits = edits.withColumns({"s_quantity": F.col("s_quantity").cast("long"),
-                               "s_collected_quantity": F.col("s_collected_quantity").cast("long")})
-    keys = _keys(products, "product").withColumn("model", F.lit("product")).unionByName(
-        _keys(assemblies, "assembly").withColumn("model", F.lit("assembly")))
-    refused = edits.select("action_id").limit(0)
-    outcome = None
-    for _ in range(rounds):
-        marked = edits.join(refused.withColumn("pre_refused", F.lit(True)), "action_id", "left").withColumn(
-            "pre_refused", F.coalesce("pre_refused", F.lit(False)))
-        n = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordered = (marked.repartition(n, "model", "target_id")
-                   .sortWithinPartitions("model", "target_id", "acted_at", "action_id"))
-        outcome = ordered.mapInPandas(_fold_edits, EDIT_RESULT).checkpoint(eager=True)
-        clashes = (outcome.filter((F.col("status") == "applied") & F.col("key").isNotNull())
-                   .join(keys, ["model", "key"], "inner")
-                   .filter(F.col("_other_id") != F.col("target_id"))
-                   .select("action_id").distinct())
-        if clashes.isEmpty():
-            break
-        refused = refused.unionByName(clashes).distinct().checkpoint(eager=True)
-    return outcome
-
-
-def _typed(field: str, kind: str, v: Column) -> Column:
+    row = ["model", "target_id"]
+    acts = pick(log, ["product", "assembly"], ["edit"]).filter(F.col("target_id").isNotNull())
+    edits = acts.select(*row, "action_id", "acted_at", "field", "value",
+                        _typed("int", F.col("value")).alias("number"),
+                        F.when(F.col("model") == "product", _fault("product")).otherwise(_fault("assembly")).alias("fault"))
+
+    def new_values(*fields: str) -> Column:
+        return F.collect_set(F.when(F.col("fault").isNull() & F.col("field").isin(*fields), F.col("value")))
+
+    edited = edits.groupBy(*row).agg(new_values("order_number").alias("new_a"),
+                                     new_values("lm_code", "task_id").alias("new_b")).checkpoint()
+    stored = _standing(products, "product").unionByName(_standing(assemblies, "assembly"))
+    slots = (keyed_join(stored, edited, row, "inner")
+             .select(*row, "b", "new_b", F.explode(F.array_union(F.array("a"), "new_a")).alias("a"))
+             .select(*row, "a", F.explode(F.array_union(F.array("b"), "new_b")).alias("b"))
+             .select(*row, F.struct("a", "b").alias("slot")).checkpoint())
+    near = keyed_join(stored.withColumn("slot", F.struct("a", "b")), slots.select("model", "slot").distinct(),
+                      ["model", "slot"])
+    named = edited.select(*row, F.col("target_id").alias("named"))
+    rows = (near.join(named, row, "left").groupBy("model", *KEY, "named")
+            .agg(F.min_by(F.struct("target_id", "broken"), "target_id").alias("r"))
+            .select("model", *KEY, "r.*").checkpoint())
+    groups = _groups(slots.unionByName(rows.select(*row, F.struct("a", "b").alias("slot"))))
+    steps = (rows.withColumn("is_edit", F.lit(False))
+             .unionByName(edits.withColumn("is_edit", F.lit(True)), allowMissingColumns=True).join(groups, row))
+    n = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    walked = (steps.repartition(n, "model", "group")
+              .sortWithinPartitions("model", "group", "is_edit", "acted_at", "action_id", "target_id", *KEY)
+              .mapInArrow(_replay, "model string, target_id long, action_id long, acted_at timestamp, "
+                                   "field string, value string, reason string"))
+    status = F.when(F.col("reason").isNull(), "applied").when(F.col("reason") == NOT_EDITABLE, "ignored")
+    return walked.withColumn("status", status.otherwise("refused")).checkpoint()
+
+
+def _typed(kind: str, v: Column) -> Column:
+    """The value of an edit in its field's type; NULL where it doesn't parse."""
+    v = v if kind == "str" else F.trim(v)
     if kind == "int":
-        return F.trim(v).try_cast("int")
+        return F.when(v.rlike(r"^[+-]?\d+$"), v.try_cast("int"))
     if kind == "bool":
-        return F.lower(F.trim(v)) == F.lit("true")
+        return F.when(F.lower(v).isin("true", "false"), F.lower(v) == "true")
     if kind == "ts":
-        return F.trim(v).try_cast("timestamp")
+        return F.when(v.rlike(r"^\d{4}-\d{2}-\d{2}"), v.try_cast("timestamp"))
     return v
 
 
@@ -445,7 +420,7 @@ def apply_edits(table: DataFrame, outcomes: DataFrame, model: str) -> DataFrame:
         F.max("acted_at").alias("_touched"),
     )
     t = keyed_join(table, per, "id", "left")
-    updates = {f: F.when(F.col(f"_e_{f}").isNotNull(), _typed(f, k, F.col(f"_e_{f}.v"))).otherwise(F.col(f))
+    updates = {f: F.when(F.col(f"_e_{f}").isNotNull(), _typed(k, F.col(f"_e_{f}.v"))).otherwise(F.col(f))
                for f, k in fields.items()}
     updates["updated_at"] = F.coalesce("_touched", "updated_at")
     return t.withColumns(updates).select(*table.columns)

@@ -63,11 +63,12 @@ def edits_model(spark, root):
     """Sequential replay of the edits: (model, id, field) -> (value, row's last edit time)."""
     tables = {"product": {r["id"]: r.asDict() for r in scan_table(spark, root, "products").collect()},
               "assembly": {r["id"]: r.asDict() for r in scan_table(spark, root, "assemblies").collect()}}
-    stored_keys = {"product": {}, "assembly": {}}
-    for i, r in tables["product"].items():
-        stored_keys["product"].setdefault((r["assembly_id"], r["lm_code"], r["quantity"], r["collected_quantity"]), set()).add(i)
-    for i, r in tables["assembly"].items():
-        stored_keys["assembly"].setdefault((r["order_number"], r["task_id"]), set()).add(i)
+    keys = {"product": ("assembly_id", "lm_code", "quantity", "collected_quantity"),
+            "assembly": ("order_number", "task_id")}
+    holders = {m: {} for m in tables}
+    for m, rows in tables.items():
+        for i, r in rows.items():
+            holders[m].setdefault(tuple(r[k] for k in keys[m]), set()).add(i)
     last, touched = {}, {}
     for r in _log(spark, root):
         model = r["model"]
@@ -80,20 +81,19 @@ def edits_model(spark, root):
         parsed, ok = _parse(fields[r["field"]], r["value"])
         if not ok:
             continue
-        limit = LIMITS[model].get(r["field"])
-        if limit and ((limit[1] and not parsed) or (parsed is not None and len(parsed) > limit[0])):
-            continue
-        if r["field"] == "image_url" and parsed and not re.match(r"^(https?|ftp)://[^\s/?#]+\S*$", parsed, re.I):
-            continue
         new = dict(row, **{r["field"]: parsed})
+        if any((required and not new[f]) or len(new[f] or "") > limit for f, (limit, required) in LIMITS[model].items()):
+            continue
         if model == "product":
+            if new["image_url"] and not re.match(r"^(https?|ftp)://[^\s/?#]+\S*$", new["image_url"], re.I):
+                continue
             if new["collected_quantity"] > new["quantity"]:
                 continue
-            key = (new["assembly_id"], new["lm_code"], new["quantity"], new["collected_quantity"])
-        else:
-            key = (new["order_number"], new["task_id"])
-        if stored_keys[model].get(key, set()) - {r["target"]}:
+        old_key, key = (tuple(x[k] for k in keys[model]) for x in (row, new))
+        if holders[model].get(key, set()) - {r["target"]}:
             continue
+        holders[model][old_key].discard(r["target"])
+        holders[model].setdefault(key, set()).add(r["target"])
         tables[model][r["target"]] = new
         last[(model, r["target"], r["field"])] = r["value"]
         touched[(model, r["target"])] = r["acted_at"]
@@ -185,3 +185,55 @@ def test_edit_golden_cases(spark):
     assert (new_products[1].quantity, new_products[1].collected_quantity) == (3, 2)
     new_assemblies = AD.apply_edits(assemblies, outcomes, "assembly").collect()
     assert new_assemblies[0].black_list is True
+
+
+def test_edits_are_judged_against_rows_as_they_stand(spark):
+    # Tables and admin log rows made up for the test.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    day = datetime(2025, 12, 1)
+    products = spark.createDataFrame(
+        [(i, task, code, "2", "Bolt", None, quantity, collected, None, False, day, day)
+         for i, task, code, quantity, collected in [
+             (1, 10, "100", 5, 0), (2, 10, "200", 5, 0), (3, 10, "300", 5, 0), (4, 10, "400", 2, 4),
+             (5, 11, "100", 5, 0), (6, 11, "200", 5, 0), (7, None, "1", 1, 0)]],
+        "id long, assembly_id long, lm_code string, department_id string, title string, image_url string, "
+        "quantity int, collected_quantity int, source string, black_list boolean, created_at timestamp, "
+        "updated_at timestamp")
+    assemblies = spark.createDataFrame(
+        [(i, order, task, "PICKED", "A", "Anna", day, "tracker", False, day, day)
+         for i, order, task in [(10, "a|b", "c"), (11, "a", "x"), (12, "O2", "T2"), (13, "O3", "T2"), (14, "", "T9")]],
+        "id long, order_number string, task_id string, status_str string, assembly_zone string, assembler string, "
+        "timestamp timestamp, source_system string, black_list boolean, created_at timestamp, updated_at timestamp")
+    steps = [
+        ("product", 2, "lm_code", "100", "refused"),  # line 1 holds that key
+        ("product", 2, "title", "Nut", "applied"),  # the refused code left no trace
+        ("product", 4, "title", "Nut", "refused"),  # its row has 4 of 2 collected
+        ("product", 4, "quantity", "1_000", "refused"),
+        ("product", 4, "quantity", " 1000 ", "applied"),
+        ("product", 1, "lm_code", "900", "applied"),
+        ("product", 2, "lm_code", "900", "refused"),  # taken by the edit before
+        ("product", 2, "lm_code", "100", "applied"),  # free by now
+        ("product", 3, "lm_code", "200", "applied"),  # and so on along the chain
+        ("product", 1, "lm_code", "300", "applied"),
+        ("product", 2, "lm_code", "300", "refused"),
+        ("product", 6, "lm_code", "300", "applied"),  # another task's line
+        ("product", 7, "source", None, "applied"),
+        ("product", 7, "missing_quantity", "1", "ignored"),
+        ("assembly", 11, "task_id", "b|c", "applied"),  # not the key of task 10, though its text looks alike
+        ("assembly", 13, "order_number", "O2", "refused"),
+        ("assembly", 12, "task_id", "T3", "applied"),
+        ("assembly", 13, "order_number", "O2", "applied"),
+        ("assembly", 12, "task_id", "T2", "refused"),
+        ("assembly", 14, "assembler", "Olga", "refused"),  # its order number is empty
+        ("assembly", 14, "order_number", "O9", "applied"),
+        ("assembly", 14, "timestamp", "soon", "refused"),
+    ]
+    log = spark.createDataFrame(
+        [(i, day, "admin", model, str(target), "edit", field, value) for i, (model, target, field, value, _) in enumerate(steps)],
+        "action_id long, acted_at timestamp, actor string, model string, object_id string, action string, "
+        "field string, value string")
+    outcomes = AD.edit_outcomes(assemblies, products, AD.admin_log(log))
+    assert [r.status for r in outcomes.orderBy("action_id").collect()] == [step[-1] for step in steps]
+    codes = {r.id: r.lm_code for r in AD.apply_edits(products, outcomes, "product").collect()}
+    assert codes == {1: "300", 2: "100", 3: "200", 4: "400", 5: "100", 6: "300", 7: "1"}
+    assert AD.edit_outcomes(assemblies, products, AD.admin_log(log.limit(0))).isEmpty()
