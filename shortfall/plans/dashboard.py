@@ -191,7 +191,7 @@ def chart_series(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_document(spark: SparkSession, root: str, date_from: str | None = None,
                        date_to: str | None = None) -> DataFrame:
-    """The whole statistics page for a period as one JSON document row."""
+    """The whole statistics page for a period, a JSON object per line, the period first."""
     from shortfall.plans.document import statistics_document
     t = _tables(spark, root)
     return statistics_document(t.assemblies, t.products, Filters(date_from=date_from, date_to=date_to))
