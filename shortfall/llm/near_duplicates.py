@@ -32,7 +32,6 @@ from shortfall.session import checkpoint_dir
 BANDS = 40
 BAND_ROWS = 5  # two sets that are 80 % alike miss all 40 bands once in 8 million times
 SIMILARITY = 80  # percent of the union
-SKETCH_BITS = 1024
 RARE = 32  # documents that may hold a shingle for it to count as rare
 
 
@@ -57,11 +56,11 @@ def shingle_sets(texts: pa.Array, size: int = 2) -> list[np.ndarray]:
     return sets
 
 
-def signature(shingles: np.ndarray, coordinates: int = BANDS * BAND_ROWS) -> np.ndarray:
+def signature(shingles: np.ndarray) -> np.ndarray:
     """Circulant MinHash coordinates of a set that isn't empty."""
     ring = (mix(shingles ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(32)).astype(np.uint32)
-    shifts = np.arange(coordinates, dtype=np.uint32)[:, None]
-    least = np.full(coordinates, np.iinfo(np.uint32).max, np.uint32)
+    shifts = np.arange(BANDS * BAND_ROWS, dtype=np.uint32)[:, None]
+    least = np.full(BANDS * BAND_ROWS, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(ring), 1024):
         place = ring[start:start + 1024] + shifts
         # A bijection of the ring: the second permutation.
@@ -97,24 +96,10 @@ def set_sketch(texts: pa.Array) -> pa.Array:
                                        pa.array(bands, pa.list_(pa.int64()))], ["n_shingles", "set_id", "bands"])
 
 
-@F.arrow_udf(StructType([StructField("all", ArrayType(LongType())), StructField("sketch", ArrayType(LongType()))]))
+@F.arrow_udf(ArrayType(LongType()))
 def shingles_of(texts: pa.Array) -> pa.Array:
-    """The set of each text, and one bit of each coordinate of a longer signature, 64 to a number."""
-    sets = [s for part in slices(texts) for s in shingle_sets(part)]
-    bits = [np.packbits((signature(s, SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64) if len(s) else [] for s in sets]
-    kind = pa.list_(pa.int64())
-    return pa.StructArray.from_arrays([pa.array([s.view(np.int64) for s in sets], kind), pa.array(bits, kind)], ["all", "sketch"])
-
-
-def _maybe_alike(a: str, b: str) -> Column:
-    """Whether two sketches agree in as many bits as those of alike sets do, five standard deviations less.
-
-    A bit agrees where the coordinates are equal, and else half the time.
-    """
-    agree = (1 + SIMILARITY / 100) / 2
-    most = SKETCH_BITS * (1 - agree) + 5 * (SKETCH_BITS * agree * (1 - agree)) ** 0.5
-    differ = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return differ <= most
+    """The set of each text."""
+    return pa.array([s.view(np.int64) for part in slices(texts) for s in shingle_sets(part)], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(BooleanType())
@@ -166,27 +151,42 @@ def _by_rare_shingles(undecided: DataFrame, texts: DataFrame) -> DataFrame:
     alike with the other's leader, and the leaders are alike too.
     """
     named = texts.join(undecided.withColumnRenamed("id", "doc_id"), "doc_id")
-    held = named.select(F.col("doc_id").alias("id"), "component", shingles_of("text").alias("s")).select(
-        "id", "component", "s.*").checkpoint()
-    sketches = held.select("id", "sketch")
-    held = held.select("id", "component", F.size("all").alias("size"), F.explode("all").alias("key"))
+    held = named.select(F.col("doc_id").alias("id"), "component", shingles_of("text").alias("all")).select(
+        "id", "component", F.size("all").alias("size"), F.explode("all").alias("key")).checkpoint()
     counts = held.groupBy("key").agg(F.count("*").alias("documents"))
     order = Window.partitionBy("id").orderBy("documents", "key")
     frequent = F.when(F.col("documents") > RARE, F.col("key"))
     ranked = (held.join(counts, "key").withColumn("rank", F.row_number().over(order))
               .withColumn("class", F.sum(F.xxhash64(frequent).cast("decimal(38,0)")).over(Window.partitionBy("id"))))
-    first = F.col("size") - F.ceil(F.col("size") * SIMILARITY / 100) + 1
-    keys = ranked.filter((F.col("rank") <= first) & (F.col("documents") > 1)).join(sketches, "id").checkpoint()
+    keys = ranked.filter((F.col("rank") <= _prefix(SIMILARITY / 100)) & (F.col("documents") > 1)).checkpoint()
     leaders = keys.groupBy("class", "component").agg(F.min(F.struct("size", "id")).alias("least")).select("least.id")
-    other = keys.select("key", F.col("id").alias("other"), F.col("component").alias("group"), F.col("size").alias("other_size"),
-                        F.col("sketch").alias("other_sketch"))
-    # Neither sets of which one is a fifth smaller than the other can be alike, nor those whose sketches differ much.
-    near = (F.col("component") != F.col("group")) & (
-        F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * SIMILARITY) & _maybe_alike("sketch", "other_sketch")
-    rare = keys.filter(F.col("documents") <= RARE).join(other, "key").filter(near)
-    common = (keys.filter(F.col("documents") > RARE)
-              .join(other.join(leaders.withColumnRenamed("id", "other"), "other", "left_semi"), "key").filter(near))
-    return rare.union(common).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    common = keys.filter(F.col("documents") > RARE)
+    pairs = (_meeting(keys.filter(F.col("documents") <= RARE), keys)
+             .union(_meeting(common, common.join(leaders, "id", "left_semi")))
+             .union(_meeting(common.join(leaders, "id", "left_semi"), common)))
+    return pairs.distinct()
+
+
+def _prefix(shared: float) -> Column:
+    """How many shingles of a set to look at to find one that it shares, if it shares this part of them."""
+    return F.col("size") - F.ceil(F.col("size") * shared) + 1
+
+
+def _meeting(larger: DataFrame, smaller: DataFrame) -> DataFrame:
+    """Pairs (``a, b``) of sets that share a key and may be alike, the smaller set from ``smaller``.
+
+    Of two alike sets, the smaller one shares eight ninths with the other, so
+    only the first ninth of its shingles counts.  What documents merely quote
+    is frequent and comes later, unless it makes them alike.
+    """
+    smaller = smaller.filter(F.col("rank") <= _prefix(2 * SIMILARITY / (100 + SIMILARITY))).select(
+        "key", *(F.col(name).alias(f"other_{name}") for name in ("id", "component", "size", "rank")))
+    # If the key is the first shingle that they share, no more than what follows it can be shared.
+    left = F.least(F.col("size") - F.col("rank"), F.col("other_size") - F.col("other_rank")) + 1
+    near = ((F.col("component") != F.col("other_component")) & (F.col("other_size") <= F.col("size"))
+            & (left * (100 + SIMILARITY) >= (F.col("size") + F.col("other_size")) * SIMILARITY))
+    return larger.join(smaller, "key").filter(near).select(
+        F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
 
 
 def find_groups(members: DataFrame, docs: DataFrame) -> DataFrame:
