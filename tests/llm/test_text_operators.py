@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -195,6 +196,19 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_among_documents_that_quote_one_passage(spark):
+    """Made-up texts, 70 to 90 % alike, of which only some are linked."""
+    pick = random.Random(5)
+    passage = [f"quoted{i}" for i in range(80)]
+    rows = [(i, " ".join(passage + [f"w{pick.randrange(12)}" for _ in range(pick.randrange(6, 18))])) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check_groups(near_duplicates.near_duplicates(docs), docs)
+    # Tails that no other document shares, around the limit of ten shingles.
+    rows = [(i, " ".join(passage + [f"own{i}-{k}" for k in range(9 + i % 6)])) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check_groups(near_duplicates.near_duplicates(docs), docs)
+
+
 def check_groups(found, docs):
     sets = {}
     for r in docs.collect():
