@@ -151,8 +151,8 @@ def _by_rare_shingles(undecided: DataFrame, texts: DataFrame) -> DataFrame:
     alike with the other's leader, and the leaders are alike too.
     """
     named = texts.join(undecided.withColumnRenamed("id", "doc_id"), "doc_id")
-    held = named.select(F.col("doc_id").alias("id"), "component", shingles_of("text").alias("all")).select(
-        "id", "component", F.size("all").alias("size"), F.explode("all").alias("key")).checkpoint()
+    held = named.select(F.col("doc_id").alias("id"), "component", shingles_of("text").alias("all")).checkpoint()
+    held = held.select("id", "component", F.size("all").alias("size"), F.explode("all").alias("key"))
     counts = held.groupBy("key").agg(F.count("*").alias("documents"))
     order = Window.partitionBy("id").orderBy("documents", "key")
     frequent = F.when(F.col("documents") > RARE, F.col("key"))
