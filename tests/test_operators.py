@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from shortfall.functions import expressions as X
-from shortfall.operators.joins import keyed_join
+from shortfall.operators.joins import data_bytes, keyed_join
 from shortfall.operators.ordering import number_rows
 from shortfall.operators.visits import debounce
 
@@ -23,6 +23,12 @@ def test_number_rows_of_nothing(spark):
     assert number_rows(empty, [F.asc("v")]).count() == 0
 
 
+def test_data_bytes_follow_the_texts(spark):
+    rows = spark.createDataFrame([(1, "a" * 1000, [1, 2]), (2, None, None)], "k long, title string, parts array<int>")
+    assert 1000 < data_bytes(rows) < 1200
+    assert data_bytes(rows.filter("k > 2")) == 0
+
+
 def test_keyed_join_broadcast_and_fallback_agree(spark):
     big = spark.range(0, 2000).withColumnRenamed("id", "k").withColumn("x", F.col("k") * 2)
     keys = spark.createDataFrame([(3,), (5,), (5,), (4000,)], "k long").distinct()
