@@ -1,10 +1,12 @@
-"""Quality rules per document, tightened for hosts whose documents often fail.
-
-A document that is too short or mostly repeats itself is always refused.  Milder
-faults (many symbols, repeated lines) are tolerated, except on hosts that the
-rules have caught too often.  A host's failure rate is estimated with a beta
-prior fitted to all hosts, so a host with few documents isn't judged on them
-alone.  Documents without any fault are never refused for their host.
+"""Quality rules per document, stricter on hosts whose documents often fail.
+
+A document that is too short, mostly repeats itself, or has too many symbols or
+repeated lines is refused.  How many symbols and repeated lines are too many
+depends on the host: the limits are tighter where documents fail more often than
+in the whole corpus, and wider where they hardly ever fail.  A host's failure rate
+is estimated with a beta prior fitted to all hosts, so a host with few documents
+isn't judged on them alone, and hosts that differ by chance only are treated alike.
+Documents without symbols and repeated lines are never refused for their host.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ class Limits:
     repeated_words: int = 30
     symbols: int = 10  # of a document's word characters
     repeated_lines: int = 30
-    host_failures: int = 50  # of a host's documents
+    rare_failures: int = 5  # of a host's documents, for its limits to be wider
+    host_leeway: int = 5  # times that a host's record tightens or widens the limits of symbols and lines, at most
 
 
 def _repeated_words(data: np.ndarray, words: Words) -> np.ndarray:
@@ -99,27 +102,46 @@ def refused(m: Column, limits: Limits) -> Column:
             | (100 * m["n_repeat_words"] > limits.repeated_words * m["n_words"]))
 
 
-def doubtful(m: Column, limits: Limits) -> Column:
-    """Faults for which a document goes only on a distrusted host."""
-    return ((100 * m["n_symbols"] > limits.symbols * m["word_chars"])
-            | (100 * m["n_dup_lines"] > limits.repeated_lines * m["n_lines"]))
+def doubtful(m: Column, limits: Limits, tolerance: Column | int = 1) -> Column:
+    """Faults for which a document goes unless its host's ``tolerance`` covers them.
+
+    The tolerance multiplies odds, not shares, so no host may send symbols only.
+    """
+    def beyond(part: Column, whole: Column, percent: int) -> Column:
+        return (100 - percent) * part > percent * tolerance * (whole - part)
+
+    return (beyond(m["n_symbols"], m["word_chars"], limits.symbols)
+            | beyond(m["n_dup_lines"], m["n_lines"], limits.repeated_lines))
 
 
 def host_verdicts(judged: DataFrame, limits: Limits) -> DataFrame:
-    """``host, failure_rate, distrusted`` from one row per document with ``host`` and ``failed``.
+    """``host, failure_rate, tolerance`` from one row per document with ``host`` and ``failed``.
 
-    The beta prior has the mean and variance of the hosts' own rates, weighted
-    by their documents (method of moments).
+    The beta prior has the mean of all documents and the variance between hosts
+    that is left once chance is taken out (method of moments).  The tolerance
+    is the corpus's failure rate over the host's.  It exceeds 1 only where failures
+    are rare, as one large bad host would else widen the limits of all others.
     """
-    hosts = judged.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("failures"))
+    hosts = (judged.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("failures"))
+             .checkpoint())  # a row per host, so that texts aren't measured again for each use
     rate = F.col("failures") / F.col("n")
-    total = hosts.agg(F.sum("n").alias("n"), F.sum("failures").alias("failures"),
-                      F.sum(F.col("n") * rate * rate).alias("squares")).first()
-    mean = (total["failures"] or 0) / max(total["n"] or 0, 1)
-    variance = max((total["squares"] or 0) / max(total["n"] or 0, 1) - mean * mean, 1e-9)
-    weight = max(mean * (1 - mean) / variance - 1, 1.0)
-    shrunk = (F.col("failures") + mean * weight) / (F.col("n") + weight)
-    return hosts.select("host", shrunk.alias("failure_rate"), (100 * shrunk > limits.host_failures).alias("distrusted"))
+    total = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"), F.sum("failures").alias("failures"),
+                      F.sum(F.col("n") * rate * rate).alias("squares"),
+                      F.sum(F.col("n").cast("double") * F.col("n")).alias("n_squares")).first()
+    n = max(total["n"] or 0, 1)
+    mean = (total["failures"] or 0) / n
+    chance = total["hosts"] - 1
+    room = n - (total["n_squares"] or 0) / n - chance
+    likeness = 0.0  # of documents of one host
+    if 0 < mean < 1 and room > 0:
+        spread = (total["squares"] - n * mean * mean) / (mean * (1 - mean))
+        likeness = min(max((spread - chance) / room, 0.0), 0.5)
+    own = F.col("n") * likeness / (F.col("n") * likeness + (1 - likeness))
+    shrunk = mean + (rate - mean) * own
+    most = F.when(100 * shrunk <= limits.rare_failures, float(limits.host_leeway)).otherwise(1.0)
+    tolerance = F.coalesce(F.try_divide(F.lit(float(mean)), shrunk), F.lit(1.0))
+    return hosts.select("host", shrunk.alias("failure_rate"),
+                        F.greatest(F.lit(1 / limits.host_leeway), F.least(most, tolerance)).alias("tolerance"))
 
 
 def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
@@ -131,21 +153,22 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "sou
     checkpoint_dir(docs.sparkSession)
     m = F.col("m")
     judged = (docs.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), measures("text").alias("m"))
-              .select("doc_id", "host", "m.*", refused(m, limits).alias("base_failed"), doubtful(m, limits).alias("doubtful"))
-              .withColumn("failed", F.col("base_failed") | F.col("doubtful"))
+              .select("doc_id", "host", "m", refused(m, limits).alias("base_failed"))
+              .withColumn("failed", F.col("base_failed") | doubtful(m, limits))
               .checkpoint())  # narrow rows, so that texts are measured once
     return judged.join(host_verdicts(judged, limits), "host").select(
-        "doc_id", *MEASURES, "base_failed", "failure_rate",
-        (~F.col("base_failed") & ~(F.col("doubtful") & F.col("distrusted"))).alias("kept"))
+        "doc_id", "m.*", "base_failed", "failure_rate",
+        (~F.col("base_failed") & ~doubtful(m, limits, F.col("tolerance"))).alias("kept"))
 
 
 def keep_good(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
-    """The documents that the rules and their host's verdict keep, with all their columns."""
+    """The documents that the rules keep, given their hosts' records, with all their columns."""
+    checkpoint_dir(docs.sparkSession)
     m = F.col("_found")
     # Not deterministic, for Spark: else it would measure a text again for each use of a count.
     found = docs.withColumn("_found", measures.asNondeterministic()("text")).withColumn("_host", F.coalesce(host, F.lit("")))
     judged = found.select(F.col("_host").alias("host"), (refused(m, limits) | doubtful(m, limits)).alias("failed"))
-    distrusted = host_verdicts(judged, limits).filter("distrusted").select(F.col("host").alias("_suspect"))
-    # Only doubtful documents have a suspect host, so the others match none.
-    suspects = found.filter(~refused(m, limits)).withColumn("_suspect", F.when(doubtful(m, limits), F.col("_host")))
-    return keyed_join(suspects, distrusted, "_suspect", "left_anti").select(*docs.columns)
+    special = host_verdicts(judged, limits).filter("tolerance <> 1").select(
+        F.col("host").alias("_host"), F.col("tolerance").alias("_tolerance"))
+    sound = keyed_join(found.filter(~refused(m, limits)), special, "_host", "left")
+    return sound.filter(~doubtful(m, limits, F.coalesce("_tolerance", F.lit(1.0)))).select(*docs.columns)

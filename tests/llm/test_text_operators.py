@@ -181,6 +181,20 @@ def test_host_verdict_spares_documents_without_faults(spark):
     assert kept == {*range(100, 160), 200, 201}
 
 
+def test_faults_refuse_documents_of_ordinary_hosts(spark):
+    """Made-up texts; all hosts but one fail about as often, so their documents answer for themselves."""
+    clean = " ".join(f"w{i}" for i in range(40))
+    symbols, lines, few = clean + " ######" * 3, clean + "\nsame" * 3, clean + " ######"
+    rows = [(h * 100 + i, symbols if i < 3 + h % 3 else lines if i < 6 + h % 3 else clean, None, f"host{h}", None, None, None, None)
+            for h in range(8) for i in range(40)]
+    rows += [(5000 + i, symbols if i < 36 else clean, None, "bad", None, None, None, None) for i in range(40)]
+    rows += [(6000, few, None, "host0", None, None, None, None), (6001, few, None, "bad", None, None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    expected = {r[0] for r in rows if r[1] == clean} | {6000}
+    assert {r.doc_id for r in quality_rules.judge_documents(docs).filter("kept").collect()} == expected
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == expected
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_near_duplicates_equal_brute_force(spark, scale):
     if not os.path.isdir(data_dir(scale)):
