@@ -4,7 +4,8 @@ Every paragraph passes points for its length and its commas on to the elements
 around it, and an element loses points for the share of its text that is links.
 The element with the most points holds the article; elements next to it that
 score well too are kept with it.  Navigation, adverts, notices, forms, comments
-and the like are left out wherever they stand.
+and the like are left out wherever they stand.  What an element is called, or
+that it is a form, doesn't set it apart if it is wrapped around the article.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold text of the article.
 APART = frozenset(
-    "aside audio button canvas dialog footer form head iframe math menu nav noscript object option script search "
+    "aside audio button canvas dialog footer head iframe label math menu nav noscript object option script search "
     "select style svg template textarea title video".split())
 # Words in a class, id or role that mark an element as apart from the article.
 MARKS = frozenset(
@@ -34,6 +35,8 @@ MARKS = frozenset(
     "navbar navigation newsletter notice notification outbrain pager pagination paywall popup promo promotion related "
     "recommended replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe "
     "subscription taboola toolbar widget".split())
+# Those of them that mark what readers write, which may be longer than the article.
+REPLIES = frozenset("comment comments discussion disqus replies reply respond".split())
 # Elements that a new one of the same kind closes, and where the search for it ends.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                   "th": {"td", "th"}, "option": {"option"}}
@@ -42,14 +45,18 @@ TEXTUAL = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td".
 ROOTS = frozenset(("html", "body", "main"))
 
 SIBLING_SHARE = 0.2  # of the best element's points, for an element next to it
+ARTICLE_SHARE = 0.25  # of the page's text, from which on an article element is what the page is about
+SHORT = 40  # characters; a page with less text besides its replies has none
 LINK_LIST = 0.7  # share of links in a list's text from which on it is a menu
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "apart", "points", "chars", "links", "anchors")
+    __slots__ = ("tag", "parent", "apart", "marks", "points", "chars", "links", "anchors", "prose")
 
-    def __init__(self, tag: str, parent: _Node | None, apart: bool):
+    def __init__(self, tag: str, parent: _Node | None, apart: bool, marks: frozenset[str] = frozenset()):
         self.tag, self.parent, self.apart = tag, parent, apart
+        self.marks = marks  # that set it apart, unless it is wrapped around the article
+        self.prose = 0  # characters below that are neither links nor apart for sure
         self.points = 5.0 if tag in ("article", "main") else 0.0
         self.chars = self.links = self.anchors = 0  # of everything below
 
@@ -65,7 +72,7 @@ class _Page(HTMLParser):
         self.inline = 0  # open links
         self.parts: list[str] = []
         self.part_links = 0
-        self.blocks: list[tuple[_Node, str]] = []
+        self.blocks: list[tuple[_Node, str, int]] = []  # with how many characters are links
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
@@ -79,7 +86,7 @@ class _Page(HTMLParser):
             self.inline += 1
             self.node.anchors += 1
             return
-        if tag not in BLOCKS and tag not in APART:
+        if tag not in BLOCKS and tag not in APART or tag == "label" and not self.open.get("form"):
             return
         self.end_block()
         if tag == "hr":
@@ -89,7 +96,7 @@ class _Page(HTMLParser):
             self.close_nearest({"p"})
         if closes and any(self.open.get(t) for t in closes):
             self.close_nearest(closes)
-        self.node = _Node(tag, self.node, self.node.apart or self.is_apart(tag, attrs))
+        self.node = _Node(tag, self.node, self.node.apart or self.is_apart(tag, attrs), self.marks_of(tag, attrs))
         self.nodes.append(self.node)
         self.open[tag] = self.open.get(tag, 0) + 1
 
@@ -133,24 +140,67 @@ class _Page(HTMLParser):
                 return True
             if name == "style" and value and re.search(r"display\s*:\s*none", value):
                 return True
+        return False
+
+    @staticmethod
+    def marks_of(tag: str, attrs: list) -> frozenset[str]:
+        """The words that mark an element as apart; its tag for a form."""
+        if tag in ROOTS:
+            return frozenset()
+        marks = {"form"} if tag == "form" else set()
+        for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 for word in value.lower().split():
-                    # "with-sidebar" says what stands beside the element, not what it is.
+                    # "with-sidebar" and "comments-open" say what stands beside the element, not what it is.
                     parts = re.split(r"[^a-z]+", word)
-                    if parts[0] not in ("has", "no", "with") and not MARKS.isdisjoint(parts):
-                        return True
-        return False
+                    if parts[0] not in ("has", "no", "with") and parts[-1] not in ("closed", "open"):
+                        marks |= MARKS.intersection(parts)
+        return frozenset(marks)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split()) if self.parts else ""
         links, self.parts, self.part_links = self.part_links, [], 0
         if text:
             self.node.chars += len(text)
-            self.node.links += min(links, len(text))
-            self.blocks.append((self.node, text))
+            links = min(links, len(text))
+            self.node.links += links
+            self.blocks.append((self.node, text, links))
+
+    def set_marked_apart(self) -> None:
+        """Set marked elements apart, except those that hold the article or most of its text."""
+        if not any(node.marks for node in self.nodes):
+            return
+        replies: dict[int, bool] = {}
+        for node in self.nodes:
+            replies[id(node)] = not REPLIES.isdisjoint(node.marks) or node.parent is not None and replies[id(node.parent)]
+        own = [(node, len(text) - links) for node, text, links in self.blocks if not node.apart]
+        besides = [(node, n) for node, n in own if not replies[id(node)]]
+        if sum(n for _, n in besides) >= SHORT:
+            own = besides
+        for node, n in own:
+            node.prose += n
+        for node in reversed(self.nodes):
+            if node.parent is not None:
+                node.parent.prose += node.prose
+        page = self.nodes[0]
+        mains = [node for node in self.nodes if node.tag == "main" and node.prose]
+        articles = [node for node in self.nodes if node.tag == "article" and not node.marks
+                    and node.prose >= ARTICLE_SHARE * page.prose]
+        core = max(mains or articles or [page], key=lambda node: node.prose)
+        around = set()
+        node = core
+        while node is not None:
+            around.add(id(node))
+            node = node.parent
+        inside: dict[int, bool] = {}
+        for node in self.nodes:
+            inside[id(node)] = node is core or node.parent is not None and inside[id(node.parent)]
+            wraps = id(node) in around or inside[id(node)] and 2 * node.prose > core.prose
+            node.apart = node.apart or bool(node.marks) and not wraps
 
     def main_text(self) -> str:
         self.end_block()
+        self.set_marked_apart()
         for node in reversed(self.nodes):  # children come after their parents
             if node.parent is not None:
                 node.parent.chars += node.chars
@@ -159,7 +209,7 @@ class _Page(HTMLParser):
         for node in self.nodes:
             menu = node.tag in ("ul", "ol", "dl", "table") and node.anchors > 2 and node.links > LINK_LIST * node.chars
             node.apart = node.apart or menu or node.parent is not None and node.parent.apart
-        kept = [(node, text) for node, text in self.blocks if not node.apart]
+        kept = [(node, text) for node, text, _ in self.blocks if not node.apart]
         for node, text in kept:
             points = 1 + text.count(",") + min(len(text) / 100, 3)
             around = node.parent if node.tag in TEXTUAL and node.parent else node

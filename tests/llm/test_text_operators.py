@@ -303,5 +303,25 @@ def test_page_text(spark):
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+ARTICLE = "<h1>Head</h1>" + "<p>A paragraph of the article, long enough to count, with commas.</p>" * 4
+ARTICLE_TEXT = "Head" + "\nA paragraph of the article, long enough to count, with commas." * 4
+LONG_REPLIES = "<div id=comments>" + "<article><p>A reply, which is long, as replies are, and says nothing.</p></article>" * 20 + "</div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main>{}</main><div class=sidebar><p>Beside, it, all.</p></div></div>",
+    "<main><div class='content-sidebar-wrap'><div>{}</div><div class=sidebar><p>Beside, it, all.</p></div></div></main>",
+    "<div id='ad-layout'><article>{}</article></div><div class=promo><p>Buy, this, now.</p></div>",
+    "<form action=/><div class=top><label>Name</label><input><select><option>One</select><button>Go</button></div><div>{}</div></form>",
+    "<form><div>{}</div><div class=newsletter><p>Sign up, today.</p></div>" + LONG_REPLIES + "</form>",
+    "<div class='post comments-open'>{}</div><div class=promo><p>Buy this now, and that, and all the rest of it too.</p></div>",
+    "<div class='comment-page'>{}</div>",
+    "<div class=post>{}</div>" + LONG_REPLIES,
+])
+def test_page_text_within_marked_wrappers(page):
+    """Made-up pages whose article lies in an element that looks like an extra, among real extras."""
+    assert main_text(page.format(ARTICLE)) == ARTICLE_TEXT
+
+
 def test_checksums_are_those_of_zlib(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x00\x00\x00"))).first()[0] == zlib.crc32(b"\x01\x00\x00\x00")
