@@ -2,8 +2,10 @@
 
 Every paragraph passes points for its length and its commas on to the elements
 around it, and an element loses points for the share of its text that is links.
-The element with the most points holds the article; elements next to it that
-score well too are kept with it.  Navigation, adverts, notices, forms, comments
+The element with the most points holds the article, or a part of it: the article
+or main element around it is taken whole.  On pages without one, the elements next
+to it are kept too unless they are mostly links, or frame the page and score low.
+Navigation, adverts, notices, forms, comments
 and the like are left out wherever they stand.  What an element is called, or
 that it is a form, doesn't set it apart if it is wrapped around the article.
 """
@@ -43,6 +45,7 @@ CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"
 SCOPES = frozenset("article aside body details dialog div footer form header html main nav section table ul ol dl td th".split())
 TEXTUAL = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td".split())
 ROOTS = frozenset(("html", "body", "main"))
+FRAMES = frozenset(("", "html", "body", "form"))  # what lies in them may be any part of a page
 
 SIBLING_SHARE = 0.2  # of the best element's points, for an element next to it
 ARTICLE_SHARE = 0.25  # of the page's text, from which on an article element is what the page is about
@@ -198,6 +201,16 @@ class _Page(HTMLParser):
             wraps = id(node) in around or inside[id(node)] and 2 * node.prose > core.prose
             node.apart = node.apart or bool(node.marks) and not wraps
 
+    @staticmethod
+    def article_around(node: _Node) -> _Node:
+        """The outermost article around an element, else the main element around it, else the element."""
+        found, above = node, node
+        while above is not None:
+            if above.tag == "article" or above.tag == "main" and found.tag != "article":
+                found = above
+            above = above.parent
+        return found
+
     def main_text(self) -> str:
         self.end_block()
         self.set_marked_apart()
@@ -219,11 +232,15 @@ class _Page(HTMLParser):
         for node in self.nodes:
             node.points *= 1 - node.links / node.chars if node.chars else 0
         best = max((node for node in self.nodes if not node.apart), key=lambda node: node.points)
-        chosen = {id(best)}
-        if best.parent:
-            chosen |= {id(node) for node in self.nodes if node.parent is best.parent
+        whole = self.article_around(best)
+        chosen = {id(whole)}
+        if whole.parent:
+            # Parts of one text may be short; what stands next to a whole article, or in the page's frame, is judged by points.
+            parts = whole.tag not in ("article", "main") and whole.parent.tag not in FRAMES
+            chosen |= {id(node) for node in self.nodes if node.parent is whole.parent
                        and (node.points >= SIBLING_SHARE * best.points
-                            or node.tag in TEXTUAL and 4 * node.links < node.chars)}
+                            or (parts or node.tag in TEXTUAL or node.tag == whole.tag == "section")
+                            and 4 * node.links < node.chars)}
         inside: dict[int, bool] = {}
         for node in self.nodes:
             inside[id(node)] = id(node) in chosen or node.parent is not None and inside[id(node.parent)]

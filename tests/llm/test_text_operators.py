@@ -323,5 +323,19 @@ def test_page_text_within_marked_wrappers(page):
     assert main_text(page.format(ARTICLE)) == ARTICLE_TEXT
 
 
+@pytest.mark.parametrize("page", [
+    "<article><section>{}</section><section>{}</section></article>",
+    "<main><div><div>{}</div></div><div>{}</div></main>",
+    "<main><article><div>{}</div><div>{}</div></article><div><a href=/>More, of, this</a></div></main>",
+    "<div class=post><div>{}</div><div>{}</div><div><a href=/>More, of, this</a></div></div>",
+    "<section>{}</section><section>{}</section>",
+])
+def test_page_text_keeps_short_sections(page):
+    """Made-up pages with a long and a short section."""
+    paragraph = "A long paragraph, " + "with many words, " * 12 + "of the article."
+    text = main_text(page.format(f"<p>{paragraph}</p>" * 10, "<h2>Notes</h2><p>A short one.</p>"))
+    assert text.split("\n") == [paragraph] * 10 + ["Notes", "A short one."]
+
+
 def test_checksums_are_those_of_zlib(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x00\x00\x00"))).first()[0] == zlib.crc32(b"\x01\x00\x00\x00")
