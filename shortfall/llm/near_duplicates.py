@@ -224,6 +224,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, with all its columns.
+
+    Rows without an id can't be told apart by it: they stay as they are, and no other document goes for them.
+    """
+    named = docs.filter("doc_id is not null")
+    kept = near_duplicates(named).filter("kept").select("doc_id").distinct()
+    return (named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.filter("doc_id is null")))

@@ -210,6 +210,13 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_rows_without_an_id_are_no_duplicates(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, text), (2, text), (None, text), (None, text), (None, "alone"), (None, None)]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], *rows[2:]])
+
+
 def test_near_duplicates_among_documents_that_quote_one_passage(spark):
     """Made-up texts, 70 to 90 % alike, of which only some are linked."""
     pick = random.Random(5)
