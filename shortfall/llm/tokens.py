@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from shortfall.llm.texts import flat, slices
 
 # Texts encoded at once, and the bytes of distinct pieces remembered between batches.
-BATCH_BYTES = 8 << 20
-MEMORY_BYTES = 24 << 20
+BATCH_BYTES = 2 << 20
+MEMORY_BYTES = 48 << 20
+PIECE_BYTES = 160  # that a remembered piece takes besides its text
+LINE_WORDS = 1 << 8
 CALL_PIECES = 1 << 14  # pieces given to the library at once: its results take far more memory than their ids
 
 
@@ -88,54 +90,71 @@ class Encoder:
             added = "".join(token["content"] for token in parts["added_tokens"])
             self.cuts = (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
                          and not parts["normalizer"] and not any(map(str.isspace, added)))
-            # Words need no further splitting, so the model alone encodes them.
+            # Words need no further splitting than at the marks between them.
             self.words = tokenizers.Tokenizer(self.library.model)
             self.letters = _byte_letters()
+            self.words.pre_tokenizer = tokenizers.pre_tokenizers.Split(self.letters[10], "isolated")
+            self.mark = self.library.token_to_id(self.letters[10])
             self.marks = np.zeros(256, bool)
             self.marks[[ord(c) for c in "!#$%&*+,-./:;=?@" if c not in added]] = True
-            self._encode = self._encode_pieces if self.cuts else self._encode_texts
+            self._encode = self._encode_texts
         self._forget()
 
     def _encode_texts(self, texts: pa.Array) -> list[list[int]]:
         return [e.ids for e in self.library.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
 
-    def _encode_pieces(self, pieces: pa.Array) -> list[list[int]]:
-        word = pc.match_substring_regex(pieces, r"^ ?\p{L}+$")
-        spelled = [w.decode("latin-1").translate(self.letters)
-                   for w in pieces.filter(word).cast(pa.large_binary()).to_pylist()]
-        ids = np.empty(len(pieces), object)
-        word = word.to_numpy(zero_copy_only=False)
-        for where, found in ((word, [e.ids for e in self.words.encode_batch_fast(spelled, add_special_tokens=False)]),
-                             (~word, self._encode_texts(pieces.filter(pa.array(~word))))):
-            ids[np.flatnonzero(where)] = np.fromiter(found, object, len(found))
-        return ids.tolist()
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, counts)`` of single words, which are encoded in long lines with a mark after each word."""
+        data, bounds = flat(words)
+        spelled = np.insert(data, bounds[1:], 10).tobytes().decode("latin-1").translate(self.letters)
+        cuts = bounds[::LINE_WORDS] + np.arange(len(bounds))[::LINE_WORDS]
+        lines = [spelled[start:end] for start, end in zip(cuts, [*cuts[1:], None]) if start < len(spelled)]
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.words.encode_batch_fast(lines, add_special_tokens=False)])
+        marks = np.flatnonzero(ids == self.mark)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def _encode_new(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(order, ids, counts)``: the pieces' places in the order in which their ids come."""
+        if not self.cuts:
+            order, words = np.arange(len(pieces)), pieces.slice(0, 0)
+        else:
+            word = pc.match_substring_regex(pieces, r"^ ?\p{L}+$").to_numpy(zero_copy_only=False)
+            order = np.argsort(~word, kind="stable")
+            words = pieces.filter(pa.array(word))
+        ids, counts = [], []
+        for start in range(0, len(words), CALL_PIECES):
+            found = self._encode_words(words.slice(start, CALL_PIECES))
+            ids.append(found[0])
+            counts.append(found[1])
+        others = pieces.take(pa.array(order[len(words):]))
+        for start in range(0, len(others), CALL_PIECES):
+            found = self._encode(others.slice(start, CALL_PIECES))
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts[-1].sum())))
+        return order, np.concatenate(ids), np.concatenate(counts)
 
     def _forget(self) -> None:
-        self.pieces = pa.array([], pa.large_string())
+        self.slots: dict[str, int] = {}  # the place of each remembered piece
+        self.held = 0
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)  # of each piece's ids, after a leading 0
 
     def _slots(self, pieces: pa.Array) -> np.ndarray:
         """The place of each distinct piece in memory, after encoding the new ones."""
-        if self.pieces.nbytes > MEMORY_BYTES:
+        if self.held > MEMORY_BYTES:
             self._forget()
-        slots = pc.index_in(pieces, value_set=self.pieces)
-        new = pieces.filter(slots.is_null())
-        if len(new):
-            counts, fresh = [], []
-            for start in range(0, len(new), CALL_PIECES):
-                ids = self._encode(new.slice(start, CALL_PIECES))
-                counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-                fresh.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(counts[-1].sum())))
-            known = len(self.pieces)
-            self.pieces = pa.concat_arrays([self.pieces, new])
-            self.ids = np.concatenate([self.ids, *fresh])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
-            slots = slots.to_numpy(zero_copy_only=False)
-            missing = np.isnan(slots)
-            slots[missing] = np.arange(known, known + len(new))
-            return slots.astype(np.int64)
-        return slots.to_numpy().astype(np.int64)
+        texts, known = pieces.to_numpy(zero_copy_only=False).tolist(), len(self.slots)
+        slots = np.fromiter(map(self.slots.get, texts, repeat(-1)), np.int64, len(texts))
+        missing = np.flatnonzero(slots < 0)
+        if len(missing):
+            new = pieces.take(pa.array(missing))
+            order, ids, counts = self._encode_new(new)
+            self.ids = np.concatenate([self.ids, ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+            slots[missing[order]] = np.arange(known, known + len(new))
+            self.slots.update((texts[i], slot) for i, slot in zip(missing.tolist(), slots[missing].tolist()))
+            self.held += new.nbytes + PIECE_BYTES * len(new)
+        return slots
 
     def _located(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(slots, first)``: memory slots of all pieces in order, and each text's first piece."""
@@ -176,11 +195,11 @@ def token_count(text: Column | str, path: str) -> Column:
     """
 
     @F.arrow_udf("long")
-    def count(texts: pa.Array) -> pa.Array:
+    def sizes(texts: pa.Array) -> pa.Array:
         counts = [encoder(path).count(part) for part in slices(texts, BATCH_BYTES)]
         return pa.array(np.concatenate(counts) if counts else [], pa.int64())
 
-    return count(text)
+    return sizes(text)
 
 
 def count_tokens(docs: DataFrame, path: str, limit: int) -> DataFrame:
