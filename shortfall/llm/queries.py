@@ -13,6 +13,7 @@ from shortfall.llm.near_duplicates import near_duplicates
 from shortfall.llm.packing import pack_documents
 from shortfall.llm.quality_model import score_quality
 from shortfall.llm.quality_rules import judge_documents
+from shortfall.llm.search import search_index, write_index
 from shortfall.llm.texts import documents
 from shortfall.llm.token_files import read_token_files, write_token_files
 from shortfall.llm.tokens import count_tokens, token_count, tokenizer_path
@@ -87,3 +88,10 @@ def training_mix(spark: SparkSession, root: str) -> DataFrame:
     mix = Mix(levels=("domain", "lang", "source"), passes=4)
     return (mix_documents(docs, token_count("text", tokenizer_path(TOKENIZER)), mix)
             .select("doc_id", "domain", "lang", "source", "copies"))
+
+
+def passage_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that the corpus has leaked."""
+    path = f"{work_dir(spark, 'search')}/index"
+    write_index(documents(spark, root), path)
+    return search_index(spark, path, spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"))
