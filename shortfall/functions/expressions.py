@@ -208,7 +208,7 @@ def client_ip(forwarded: str | Column = "x_forwarded_for",
 
 
 # Requests that are not page views: asset and admin paths, and AJAX calls.
-UNTRACKED_PREFIXES = ["/admin/", "/static/", "/media/", "/undefined/", "/undefined",
+UNTRACKED_PREFIXES = ["/admin/", "/static/", "/media/", "/undefined",
                       "/favicon.ico", "/robots.txt", "/sitemap.xml"]
 UNTRACKED_PATTERN = r"(?i)(^/static/|^/media/|^/admin/|\.(css|js|jpg|jpeg|png|gif|ico|svg|woff|woff2|ttf|eot)$)"
 

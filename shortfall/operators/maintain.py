@@ -12,6 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.operators.joins import keyed_join
+from shortfall.session import checkpoint_dir
+
 ASSEMBLY_KEY = ["order_number", "task_id"]
 PRODUCT_KEY = ["assembly_id", "lm_code", "quantity", "collected_quantity"]
 
@@ -45,14 +48,25 @@ def survivors(df: DataFrame, key: list[str]) -> DataFrame:
     return best.select(F.col("_best.id").alias("id"))
 
 
+def may_repeat(df: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key may occur more than once, as its hash does.
+
+    Only hashes are shuffled to find them, not rows; few rows remain, of which
+    some may be alone with their key.
+    """
+    checkpoint_dir(df.sparkSession)
+    coded = df.withColumn("_code", F.xxhash64(*key))
+    codes = coded.groupBy("_code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_code").checkpoint()
+    return keyed_join(coded, codes, "_code").drop("_code")
+
+
 def dedup(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
     """``(kept rows, dropped ids)``; running it twice changes nothing."""
-    keep = survivors(df, key)
-    kept = df.join(keep, "id", "left_semi")
-    dropped = df.select("id").join(keep, "id", "left_anti")
-    return kept, dropped
+    repeated = may_repeat(df.select(*key, "updated_at", "id"), key)
+    dropped = repeated.select("id").join(survivors(repeated, key), "id", "left_anti").checkpoint()
+    return keyed_join(df, dropped, "id", "left_anti"), dropped
 
 
 def drop_children(products: DataFrame, parent_ids: DataFrame) -> DataFrame:
     """Products whose parent is not in ``parent_ids`` (column ``id``)."""
-    return products.join(parent_ids.select(F.col("id").alias("assembly_id")), "assembly_id", "left_anti")
+    return keyed_join(products, parent_ids.select(F.col("id").alias("assembly_id")), "assembly_id", "left_anti")

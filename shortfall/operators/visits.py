@@ -5,24 +5,27 @@ the client address, debounce repeat hits per (session, URL) - identical
 repeated rows count once - and keep only rows the visit table can hold.
 
 The debounce keeps a hit only when at least 30 s have passed since the last
-*kept* hit of the same key, so it is a sequential fold, not a window
-aggregate (a ``lag`` would measure from the last *seen* hit).  The fold runs
-JVM-sorted: rows are hash-partitioned by key and sorted by time inside each
-partition, then a small pandas function walks the Arrow batches in order,
-carrying one timestamp of state.  Memory stays bounded by one batch however
-large a key's group is; keys are spread over all partitions, and a busy key is
-split wherever it has a gap of 30 s or more (the walk restarts there anyway).
+*kept* hit of the same key, so it is a sequential walk, not a window aggregate
+(a ``lag`` would measure from the last *seen* hit).  Each key's hits are cut
+into pieces of an hour, which are walked by different tasks.  A piece must know
+the last hit kept before it.  Mostly there is a pause before a piece, and it
+doesn't matter.  Without a pause, what a piece makes of each state it may be
+entered in is worked out first (``piece_paths``), and these few outcomes are
+then followed from piece to piece (``follow``).
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections import deque
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions import expressions as X
-from shortfall.operators.maintain import null_safe_join
+from shortfall.operators.joins import keyed_join
+from shortfall.session import checkpoint_dir
 
 DEBOUNCE_SECONDS = 30
 VISIT_KEY = ["session_key", "url"]
@@ -56,87 +59,129 @@ def shape_visits(requests: DataFrame) -> DataFrame:
     )
 
 
-def _fold(keys: list[str], gap_us: int, tie: str):
-    """Walk rows sorted by (key, time, tie); keep a row 30 s after the last kept one.
+NEVER = -(1 << 62)  # time of the last kept hit where there is none
+
+
+def _kept(gap_us: int):
+    """Whether each of the sorted rows ``(key..., last kept before the piece, time)`` is kept.
 
-    An identical copy of a row sorts right next to it (same key, time and tie)
-    and is dropped here, so no separate de-duplication shuffle is needed.
+    Copies of a row are dropped with it, as no time passes between them.
     """
-    def fold(batches):
-        current = None
-        last = None
-        seen = None
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf
-                continue
-            key_values = list(zip(*(pdf[k].tolist() for k in keys)))
-            times = pdf["_us"].to_numpy(dtype=np.int64)
-            ties = pdf[tie].tolist()
-            prev = pdf["_prev_kept"].tolist()
-            keep = np.zeros(len(pdf), dtype=bool)
-            for i, key in enumerate(key_values):
-                if key != current:
-                    current = key
-                    p = prev[i]
-                    last = None if p is None or pd.isna(p) else int(p)
-                    seen = None
-                row = (int(times[i]), ties[i])
-                if row == seen:
-                    continue
-                seen = row
-                if last is None or times[i] - last >= gap_us:
-                    keep[i] = True
-                    last = int(times[i])
-            yield pdf[keep]
-    return fold
-
-
-def chain_groups(df: DataFrame, keys: list[str], gap_us: int, chunk_us: int) -> DataFrame:
-    """Add ``_chain``: pieces of each key's timeline that can be walked independently.
-
-    A hit at least ``gap_us`` after the previous hit of its key is kept
-    whatever came before, so the walk restarts there.  Each key's timeline is
-    cut into chunks of ``chunk_us``; a chunk joins the one before it unless such
-    a gap precedes its first hit.  Only per-chunk summaries (first and last
-    time) go through the per-key window, never the hits themselves.
+
+    def walk(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        piece, last = None, NEVER
+        for columns in batches:
+            keep = []
+            for *at, before, time in zip(*(column.tolist() for column in columns)):
+                if at != piece:
+                    piece, last = at, before
+                keep.append(time - last >= gap_us)
+                if keep[-1]:
+                    last = time
+            yield pd.Series(keep, dtype=bool)
+
+    # Not deterministic, so that the sort below it is never optimised away.
+    return F.pandas_udf(walk, "boolean").asNondeterministic()
+
+
+def piece_paths(gap_us: int, piece_us: int):
+    """For each hit that may be the first kept one of a piece, the last one that is kept then.
+
+    Takes rows sorted by all columns: key, chain, piece, seed and time.  The first kept
+    hit is in the first ``gap_us`` of the piece or the next one after that.  Walks from all
+    of them go on at once, and join where they meet.
     """
-    chunk = F.floor(F.col("_us") / F.lit(chunk_us)).cast("long")
-    hits = df.withColumn("_chunk", chunk)
-    summary = hits.groupBy(*keys, "_chunk").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    w = Window.partitionBy(*keys).orderBy("_chunk")
-    prev_last = F.lag("_last").over(w)
-    fresh = prev_last.isNull() | (F.col("_first") - prev_last >= F.lit(gap_us))
-    groups = summary.withColumn("_fresh", fresh).withColumn(
-        "_chain", F.max(F.when(F.col("_fresh"), F.col("_chunk"))).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return null_safe_join(hits, groups.select(*keys, "_chunk", "_chain"), keys + ["_chunk"], "inner").drop("_chunk")
+
+    def paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, walks, entering, names = None, deque(), False, None
+
+        def ends() -> list[tuple]:
+            return [(*at, entry, last) for last, entries in walks for entry in entries]
+
+        for batch in batches:
+            names, done = batch.columns[:-1], []
+            for *here, time in batch.itertuples(index=False, name=None):
+                if here != at:
+                    done += ends()
+                    at, walks, entering = here, deque(), True
+                moved: list[int] = []
+                while walks and time - walks[0][0] >= gap_us:
+                    entries = walks.popleft()[1]
+                    entries.extend(moved)
+                    moved = entries
+                if entering and not (walks and walks[-1][0] == time):
+                    moved.append(time)
+                    entering = time < at[-2] * piece_us + gap_us
+                if moved:
+                    walks.append((time, moved))
+            yield pd.DataFrame(done, columns=[*names, "entry", "last"])
+        if names is not None:
+            yield pd.DataFrame(ends(), columns=[*names, "entry", "last"])
+
+    return paths
+
+
+def follow(gap_us: int):
+    """The last hit kept before each piece, from sorted ``(key..., chain, piece, seed, entry, last)``."""
+
+    def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chain, piece, before, last = None, None, NEVER, NEVER
+        for batch in batches:
+            found = []
+            for *at, number, seed, entry, end in batch.itertuples(index=False, name=None):
+                if at != chain:
+                    chain, piece, last = at, None, seed
+                if number != piece:
+                    piece, before = number, last
+                    found.append((*at, number, before))
+                if last == before and entry - before >= gap_us:
+                    last = end
+            yield pd.DataFrame(found, columns=[*batch.columns[:-3], "before"])
+
+    return carry
+
+
+def _last_before(hits: DataFrame, keys: list[str], gap_us: int, piece_us: int) -> DataFrame | None:
+    """``(key, piece, before)`` of pieces that no pause separates from the one before, or None if all are."""
+    order = Window.partitionBy("_key").orderBy("_piece")
+    ends = hits.groupBy("_key", "_piece").agg(F.min("_us").alias("first"), F.max("_us").alias("last"))
+    pieces = (ends.withColumn("goes_on", F.coalesce(F.col("first") - F.lag("last").over(order) < gap_us, F.lit(False)))
+              .withColumn("is_followed", F.coalesce(F.lead("goes_on").over(order), F.lit(False)))
+              .withColumn("_chain", F.max(F.when(~F.col("goes_on"), F.col("_piece"))).over(order))
+              .filter("goes_on OR is_followed").select("_key", "_piece", "_chain").checkpoint())
+    if pieces.isEmpty():
+        return None
+    rows = [*keys, "_chain", "_piece", "_seed"]
+    types = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in hits.select(*keys).schema)
+    chained = keyed_join(hits.select("_key", *keys, "_piece", "_seed", "_us"), pieces, ["_key", "_piece"], "inner").select(*rows, "_us")
+    outcomes = (chained.repartition(*keys, "_piece").sortWithinPartitions(*rows, "_us")
+                .mapInPandas(piece_paths(gap_us, piece_us), f"{types}, _chain long, _piece long, _seed long, entry long, last long"))
+    return (outcomes.repartition(*keys, "_chain").sortWithinPartitions(*rows, "entry")
+            .mapInPandas(follow(gap_us), f"{types}, _chain long, _piece long, before long")
+            .select(F.struct(*keys).alias("_key"), "_piece", "before").checkpoint())
 
 
 def debounce(df: DataFrame, keys: list[str] = VISIT_KEY, time_col: str = "timestamp",
              tie: str = "request_id", seconds: int = DEBOUNCE_SECONDS,
-             prev_kept: str | None = None, partitions: int | None = None,
-             chunk_seconds: int = 3600) -> DataFrame:
+             prev_kept: str | None = None, piece_seconds: int = 3600) -> DataFrame:
     """Rows kept by the debounce, each key walked in ``(time, tie)`` order.
 
     ``prev_kept`` optionally names a column with the key's last kept time (in
-    epoch microseconds) from an earlier run, which seeds the walk.  Keys are
-    split at gaps of ``seconds`` or more (see :func:`chain_groups`), so one busy
-    key with idle gaps is walked by many tasks.
+    epoch microseconds) from an earlier run, which seeds the walk.  However busy
+    a key is, no task walks more than ``piece_seconds`` of it at once.  Only the
+    columns compared go through Python.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gap_us = seconds * 1_000_000
-    staged = df.withColumns({
-        "_us": F.unix_micros(time_col),
-        "_prev_kept": F.col(prev_kept).cast("long") if prev_kept else F.lit(None).cast("long"),
-    })
-    chained = chain_groups(staged, keys, gap_us, chunk_seconds * 1_000_000)
-    walk_key = keys + ["_chain"]
-    ordered = chained.repartition(n, *walk_key).sortWithinPartitions(*walk_key, "_us", tie)
-    kept = ordered.mapInPandas(_fold(walk_key, gap_us, tie), ordered.schema)
-    drop = ["_us", "_prev_kept", "_chain"] + ([prev_kept] if prev_kept else [])
-    return kept.drop(*drop)
+    checkpoint_dir(df.sparkSession)
+    gap_us, piece_us = seconds * 1_000_000, piece_seconds * 1_000_000
+    seed: Column = F.lit(None).cast("long") if prev_kept is None else F.col(prev_kept).cast("long")
+    # A struct, as nulls in it equal each other.
+    hits = df.withColumns({"_key": F.struct(*keys), "_us": F.unix_micros(time_col), "_seed": F.coalesce(seed, F.lit(NEVER))})
+    hits = hits.withColumn("_piece", F.floor(F.col("_us") / piece_us))
+    known = _last_before(hits, keys, gap_us, piece_us)
+    hits = hits.withColumn("before", F.lit(None).cast("long")) if known is None else keyed_join(hits, known, ["_key", "_piece"], "left")
+    ordered = hits.repartition(*keys, "_piece").sortWithinPartitions(*keys, "_piece", "_us", tie)
+    kept = ordered.withColumn("_keep", _kept(gap_us)(*keys, "_piece", F.coalesce("before", "_seed"), "_us")).filter("_keep")
+    return kept.select(*[c for c in df.columns if c != prev_kept])
 
 
 def writable(visits: DataFrame) -> DataFrame:
@@ -153,6 +198,12 @@ def visit_log(requests: DataFrame, seconds: int = DEBOUNCE_SECONDS) -> DataFrame
     return writable(debounce(candidates, seconds=seconds)).select(*VISIT_COLUMNS)
 
 
+def daily_usage(visits: DataFrame) -> DataFrame:
+    """Visits, sessions and known users per page and local day."""
+    return visits.groupBy("url", X.local_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("visits"), F.countDistinct("session_key").alias("sessions"), F.countDistinct("user_id").alias("users"))
+
+
 def with_usernames(visits: DataFrame, staff: DataFrame) -> DataFrame:
     users = staff.select(F.col("id").alias("user_id"), "username")
     return visits.join(users, "user_id", "left")

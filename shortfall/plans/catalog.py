@@ -89,6 +89,11 @@ JOBS = {
     "ingest_batch": ingest.ingest_batch,
     "ingest_products": ingest.ingest_products,
     "ingest_report": ingest.ingest_report,
+    "picking_progress": ingest.picking_progress,
+    "restock_list": ingest.restock_list,
+    "audit_stored_rows": maintenance.audit_stored_rows,
+    "unify_assemblers": maintenance.unify_assemblers,
+    "daily_page_usage": visits.daily_page_usage,
     "ingest_stream": streams.ingest_stream,
     "visit_stream": streams.visit_stream,
     "live_assembly_metrics": streams.live_assembly_metrics,

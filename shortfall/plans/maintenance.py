@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from shortfall.operators import admin as AD
 from shortfall.operators import maintain as M
+from shortfall.operators import pickers
 from shortfall.operators import staff as ST
+from shortfall.operators.audit import broken_rules
 from shortfall.operators.rollups import refresh_assembly_metrics, refresh_touched
 from shortfall.session import prepare, work_dir
 from shortfall.sources.tables import Tables, read_written, write_table
@@ -46,6 +48,17 @@ def duplicate_products(spark: SparkSession, root: str) -> DataFrame:
     return M.duplicate_keys(_tables(spark, root).products, M.PRODUCT_KEY)
 
 
+def audit_stored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks and lines that break the rules under which rows are saved, with the rule."""
+    t = _tables(spark, root)
+    return broken_rules(t.assemblies, t.products)
+
+
+def unify_assemblers(spark: SparkSession, root: str) -> DataFrame:
+    """One name for each picker across its spellings, with the tasks of both."""
+    return pickers.unify_assemblers(_tables(spark, root).assemblies)
+
+
 def dedup_assemblies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Keep the latest row per task key; drop the others with their lines; fresh roll-ups."""
     t = _tables(spark, root)

@@ -51,3 +51,8 @@ def search_visits(spark: SparkSession, root: str, text: str = "Statistics 203.0.
 def visit_labels(spark: SparkSession, root: str) -> DataFrame:
     """Display label of each visit: its page and minute."""
     return V.visit_log(_tables(spark, root).page_requests).select("request_id", X.visit_label().alias("label"))
+
+
+def daily_page_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, sessions and users per page and local day."""
+    return V.daily_usage(V.visit_log(_tables(spark, root).page_requests))

@@ -61,8 +61,12 @@ def _naive(ts):
     return ts
 
 
-def run(messages, assemblies, products):
-    """messages: (seq, received_at, body); tables: lists of dicts. Returns (tasks, lines, report)."""
+def run(messages, assemblies, products, snapshots=None):
+    """messages: (seq, received_at, body); tables: lists of dicts. Returns (tasks, lines, report).
+
+    Each applied task element is added to ``snapshots`` as
+    ``(seq, received_at, order, task, [(lm_code, quantity, collected, title)])``.
+    """
     by_key = {}
     rows = {}
     for a in assemblies:
@@ -80,6 +84,7 @@ def run(messages, assemblies, products):
     next_a = max(rows, default=0)
     next_p = max(lines, default=0)
     touched_tasks, touched_lines = {}, {}
+    snapshots = [] if snapshots is None else snapshots
     report = []
     for seq, received_at, body in sorted(messages, key=lambda m: m[0]):
         received_at = _naive(received_at)
@@ -141,6 +146,8 @@ def run(messages, assemblies, products):
             plist = e.get("products", [])
             if not isinstance(plist, list):
                 plist = []
+            held = []
+            snapshots.append((seq, received_at, order, task, held))
             for item in plist:
                 if not isinstance(item, dict):
                     break
@@ -159,6 +166,7 @@ def run(messages, assemblies, products):
                 if len(pids) > 1:
                     break
                 title = item.get("title", ABSENT)
+                held.append((lm, q, c, _text(title)))
                 if pids:
                     p = lines[pids[0]]
                     for name, v in (("title", title), ("department_id", dept), ("image_url", img), ("source", src)):

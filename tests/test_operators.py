@@ -1,5 +1,6 @@
 """Building blocks on small rows built here, odd rows included."""
 
+import random
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def test_debounce_measures_from_the_last_kept_hit(spark):
     # A second key with an idle gap: each side of the gap is walked separately.
     rows += [(100 + i, "s2", "https://h/a", base + timedelta(seconds=s)) for i, s in enumerate([0, 10, 3600, 3610, 3640])]
     df = spark.createDataFrame(rows, "request_id long, session_key string, url string, timestamp timestamp")
-    kept = debounce(df, chunk_seconds=60).collect()
+    kept = debounce(df, piece_seconds=60).collect()
     by_key = {}
     for r in kept:
         by_key.setdefault(r.session_key, []).append(int((r.timestamp - base).total_seconds()))
@@ -56,6 +57,25 @@ def test_debounce_measures_from_the_last_kept_hit(spark):
     assert sorted(by_key["s2"]) == [0, 3600, 3640]
 
 
+def test_steady_keys_are_debounced_piece_by_piece(spark):
+    """Made-up sessions without pauses, with bursts and with long gaps give what one walk over all hits gives."""
+    base, rng = datetime(2025, 12, 1, 10, 0, 0), random.Random(5)
+    steps = {"polls": lambda: 10, "bursts": lambda: rng.choice([0, 0, 1, 29, 30, 31]), "mixed": lambda: rng.choice([3, 14, 25, 200]), None: lambda: 17}
+    rows, expected = [], set()
+    for session, step in steps.items():
+        at, last = 0, -100
+        for i in range(900):
+            at += step()
+            rows.append((len(rows), session, "https://h/a", base + timedelta(seconds=at)))
+            if at - last >= 30:
+                last = at
+                expected.add(len(rows) - 1)
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "request_id long, session_key string, url string, timestamp timestamp")
+    for piece in (40, 300, 3600):
+        assert {r.request_id for r in debounce(df, piece_seconds=piece).collect()} == expected
+
+
 def test_url_normalisation_and_client_address(spark):
     # Made-up request values for the test.
     df = spark.createDataFrame([
@@ -114,4 +134,4 @@ def test_facets_and_flags(spark):
     assert [r.id for r in no_role.collect()] == [1]
     flags = spark.createDataFrame([(101, 49.9), (100, 80.0)], "total_missing long, percent_collected double").select(
         X.assembler_flag().alias("f"), X.collected_class().alias("c")).collect()
-    assert [(r.f, r.c) for r in flags] == [(True, "low"), (False, "good")]
+    assert [(r.f, r.c) for r in flags] == [(True, "danger"), (False, "success")]
