@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -217,8 +218,8 @@ PROFILE_FIELDS = ["photo", "phone_number", "birth_date", "address", "telegram"]
 PROFILE_LIMITS = {"phone_number": 15, "telegram": 100}
 
 
-def patch_profiles(staff: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(new staff, per-user result)`` for self-service profile patches."""
+def valid_patches(staff: DataFrame, log: DataFrame) -> DataFrame:
+    """Profile patches that may be made, with the value to set as ``_v``."""
     acts = existing(pick(log, "user", ["patch_profile"]), staff).filter(F.col("field").isin(PROFILE_FIELDS))
     value = F.nullif(F.col("value"), F.lit(""))
     ok = F.lit(True)
@@ -226,8 +227,12 @@ def patch_profiles(staff: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFra
         ok = ok & ~((F.col("field") == field) & (F.length(value) > limit)).eqNullSafe(True)
     valid_date = value.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
     ok = ok & ~((F.col("field") == "birth_date") & value.isNotNull() & ~F.coalesce(valid_date, F.lit(False)))
-    applied = acts.filter(ok).withColumn("_v", value)
-    per_field = applied.groupBy(F.col("target_id").alias("id")).agg(
+    return acts.filter(ok).withColumn("_v", value)
+
+
+def patch_profiles(staff: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(new staff, per-user result)`` for self-service profile patches."""
+    per_field = valid_patches(staff, log).groupBy(F.col("target_id").alias("id")).agg(
         *[F.max_by(F.struct(F.col("_v").alias("v")), F.when(F.col("field") == f, log_order())).alias(f"_p_{f}")
           for f in PROFILE_FIELDS],
         F.max("acted_at").alias("_touched"),
@@ -333,6 +338,11 @@ def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if target not in rows:
                     rows[target] = key, set(r["broken"])
                     holders.setdefault(key, set()).add(target)
+            elif r["is_delete"]:
+                key, _ = rows.pop(target)
+                holders[key].discard(target)
+            elif target not in rows:
+                reason = "deleted before"
             elif reason is None:
                 old, broken = rows[target]
                 new, part = list(old), KEY_PART.get(r["field"])
@@ -353,16 +363,20 @@ def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["model", "target_id", "action_id", "acted_at", "field", "value"]
         found = pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(reasons, pa.string())],
                                            [*names, "reason"])
-        yield found.filter(batch.column("is_edit"))
+        yield found.filter(pc.and_not(batch.column("is_edit"), pc.fill_null(batch.column("is_delete"), False)))
 
 
-def edit_outcomes(assemblies: DataFrame, products: DataFrame, log: DataFrame) -> DataFrame:
+def edit_outcomes(assemblies: DataFrame, products: DataFrame, log: DataFrame,
+                  deletions: DataFrame | None = None) -> DataFrame:
     """Every edit of an existing task or line, marked applied, refused or ignored.
 
     An edit is judged against its whole row and all other rows as earlier edits
     left them.  Only rows that may ever hold the same key depend on each other,
     so these form a group, and partitions sorted by group are walked in log
     order.  Of rows that no edit names, one for each key stands for all.
+
+    ``deletions`` (``model, target_id, acted_at, action_id``) says when rows are
+    deleted: from then on they take no edit and hold no key.
     """
     row = ["model", "target_id"]
     acts = pick(log, ["product", "assembly"], ["edit"]).filter(F.col("target_id").isNotNull())
@@ -383,12 +397,20 @@ def edit_outcomes(assemblies: DataFrame, products: DataFrame, log: DataFrame) ->
     near = keyed_join(stored.withColumn("slot", F.struct("a", "b")), slots.select("model", "slot").distinct(),
                       ["model", "slot"])
     named = edited.select(*row, F.col("target_id").alias("named"))
+    if deletions is None:
+        near = near.withColumn("died", F.lit(None).cast("struct<acted_at: timestamp, action_id: long>"))
+    else:
+        near = near.join(deletions.select(*row, log_order().alias("died")), row, "left")
+    # Rows with the same key hold it until the last of them is deleted.
     rows = (near.join(named, row, "left").groupBy("model", *KEY, "named")
-            .agg(F.min_by(F.struct("target_id", "broken"), "target_id").alias("r"))
-            .select("model", *KEY, "r.*").checkpoint())
+            .agg(F.min_by(F.struct("target_id", "broken"), "target_id").alias("r"),
+                 F.when(F.count("died") == F.count("*"), F.max("died")).alias("died"))
+            .select("model", *KEY, "r.*", "died").checkpoint())
+    deaths = rows.filter("died IS NOT NULL").select(*row, "died.*", F.lit(True).alias("is_edit"), F.lit(True).alias("is_delete"))
     groups = _groups(slots.unionByName(rows.select(*row, F.struct("a", "b").alias("slot"))))
-    steps = (rows.withColumn("is_edit", F.lit(False))
-             .unionByName(edits.withColumn("is_edit", F.lit(True)), allowMissingColumns=True).join(groups, row))
+    steps = (rows.drop("died").withColumn("is_edit", F.lit(False))
+             .unionByName(edits.withColumn("is_edit", F.lit(True)), allowMissingColumns=True)
+             .unionByName(deaths, allowMissingColumns=True).join(groups, row))
     n = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     walked = (steps.repartition(n, "model", "group")
               .sortWithinPartitions("model", "group", "is_edit", "acted_at", "action_id", "target_id", *KEY)

@@ -74,6 +74,7 @@ JOBS = {
     "patch_profiles": maintenance.patch_profiles,
     "edit_records": maintenance.edit_records,
     "apply_admin_actions": maintenance.apply_admin_actions,
+    "change_history": maintenance.change_history,
     "staff_directory": maintenance.staff_directory,
     "staff_listing": maintenance.staff_listing,
     "staff_facets": maintenance.staff_facets,

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.operators import admin as AD
+from shortfall.operators import history as H
 from shortfall.operators import maintain as M
 from shortfall.operators import pickers
 from shortfall.operators import staff as ST
 from shortfall.operators.audit import broken_rules
+from shortfall.operators.joins import keyed_join
 from shortfall.operators.rollups import refresh_assembly_metrics, refresh_touched
-from shortfall.session import prepare, work_dir
-from shortfall.sources.tables import Tables, read_written, write_table
+from shortfall.session import checkpoint_dir, prepare, work_dir
+from shortfall.sources.tables import DIMENSIONS, Tables, read_written, scan_table, write_table
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -177,48 +179,50 @@ def edit_records(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return _write(spark, out, {"edit_result": AD.edit_result(outcomes)})["edit_result"]
 
 
+def _replayed(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame, DataFrame]:
+    """``(stored tables, log, deletions, outcomes of edits)`` of the whole admin log."""
+    t = _tables(spark, root)
+    checkpoint_dir(spark)
+    log = AD.admin_log(t.admin_actions)
+    tables = {name: getattr(t, name) for name, _, _ in H.MODELS.values()}
+    gone = H.deletions(log, tables)
+    return tables, log, gone, AD.edit_outcomes(t.assemblies, t.products, log, gone)
+
+
+def change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every admin action that took effect, with the value before and after it."""
+    tables, log, gone, outcomes = _replayed(spark, root)
+    return H.change_history(log, tables, gone, outcomes)
+
+
 def apply_admin_actions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the whole admin log over every table; returns the row count of each new table.
+    """Replay the admin log in order; write all tables as it leaves them and return the rows that changed.
 
-    Edits and flags act on rows as they stand; deletes are final, so they are
-    applied last (a later action on a deleted row changes nothing).  Product
-    ignore flags from both flag actions and ``black_list`` edits follow the
-    last action in log order.
+    Also written are the ``change_history`` and fresh roll-ups of tasks.  Logged
+    requests of deleted staff lose their user; these are not among the rows returned.
     """
-    t = _tables(spark, root)
-    log = AD.admin_log(t.admin_actions)
-    dims = t.dims()
-    outcomes = AD.edit_outcomes(t.assemblies, t.products, log)
-    assemblies = AD.apply_edits(t.assemblies, outcomes, "assembly")
-    products = AD.apply_edits(t.products, outcomes, "product")
-    flag_events = AD.existing(AD.pick(log, "product", ["blacklist", "unblacklist"]), t.products).select(
-        F.col("target_id").alias("id"), "acted_at", "action_id",
-        (F.col("action") == "blacklist").alias("flag"))
-    edit_flags = outcomes.filter((F.col("model") == "product") & (F.col("status") == "applied")
-                                 & (F.col("field") == "black_list")).select(
-        F.col("target_id").alias("id"), "acted_at", "action_id",
-        (F.lower(F.trim("value")) == "true").alias("flag"))
-    last_flag = flag_events.unionByName(edit_flags).groupBy("id").agg(
-        AD.last_value(F.col("flag")).alias("_flag"))
-    products = AD.apply_flags(products, last_flag)
-    assemblies, products, _ = AD.delete_cascade_assemblies(assemblies, products, log)
-    products, _ = AD.delete_products(products, log)
-    removed = AD.removed_locations(log, dims)
-    staff, _ = AD.bulk_update_staff(t.staff, log)
+    tables, log, gone, outcomes = _replayed(spark, root)
+    out = _out(spark, "apply_admin_actions", out_dir)
+    history = _write(spark, out, {"change_history": H.change_history(log, tables, gone, outcomes)})["change_history"]
+
+    def left(table: DataFrame, model: str) -> DataFrame:
+        return keyed_join(table, gone.filter(F.col("model") == model).select(F.col("target_id").alias("id")), "id", "left_anti")
+
+    flags = (history.filter("model = 'product' AND field = 'black_list'").groupBy("id")
+             .agg(AD.last_value(F.col("new_value") == "true").alias("_flag")))
+    staff, _ = AD.bulk_update_staff(tables["staff"], log)
     staff, _ = AD.patch_profiles(staff, log)
+    removed = {name: gone.filter(F.col("model") == model).select(F.col("target_id").alias("id")) for model, (name, _, _) in H.MODELS.items()}
     staff, _ = AD.clear_staff_keys(staff, removed)
-    staff, requests, _ = AD.delete_users(staff, t.page_requests, log)
-    new = {"assemblies": assemblies, "products": products, "staff": staff, "page_requests": requests}
-    for table in ("countries", "cities", "stores", "roles", "departments"):
-        new[table] = dims[table].join(removed[table], "id", "left_anti")
-    out = _out(spark, "apply_admin_actions", out_dir)
+    staff, requests, _ = AD.delete_users(staff, scan_table(spark, root, "page_requests"), log)
+    new = {"assemblies": left(AD.apply_edits(tables["assemblies"], outcomes, "assembly"), "assembly"),
+           "products": left(AD.apply_flags(AD.apply_edits(tables["products"], outcomes, "product"), flags), "product"),
+           "staff": staff, "page_requests": requests,
+           **{name: left(tables[name], model) for model, (name, _, _) in H.MODELS.items() if name in DIMENSIONS}}
     w = _write(spark, out, new)
-    w.update(_write(spark, out, {"assembly_rollups": refresh_assembly_metrics(w["assemblies"], w["products"])}))
-    counts = None
-    for name, df in w.items():
-        row = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    changed = H.changed_rows(history, gone, H.cleared_keys(tables["staff"], gone))
+    return _write(spark, out, {"assembly_rollups": refresh_assembly_metrics(w["assemblies"], w["products"]),
+                               "changed_rows": changed})["changed_rows"]
 
 
 # --- staff and dimensions -----------------------------------------------------------

@@ -1,87 +1,74 @@
 """Keeping task roll-ups current while product flags and deletions stream in.
 
 Admin actions arrive by id but apply in ``(acted_at, action_id)`` order, up to
-days late.  The per-product state is a merge that does not depend on arrival
-order: the latest flag action by ``(acted_at, action_id)`` and whether any
-delete was seen (a delete is final).  Each micro-batch merges its actions into
-the state table, writes the changed product rows and the refreshed roll-ups of
-their tasks, and commits its batch folder.  Identical repeats merge to the
-same state, and a replayed batch writes the same tables again.
+days late.  So each changed line carries the position in the log of the flag it
+has, and a flag that arrives late doesn't replace a later one.  A delete is
+final; deleted lines are kept as rows marked so.
+
+A micro-batch looks up only the lines it names.  It writes these lines as they
+are now, and their tasks' roll-ups with the difference added.  Repeats of an
+action and replayed batches come to the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shortfall.operators.admin import admin_log, existing, pick
-from shortfall.operators.rollups import refresh_assembly_metrics, refresh_touched
+from shortfall.functions.expressions import missing_units
+from shortfall.operators.admin import admin_log, log_order, pick
+from shortfall.operators.joins import keyed_join
+from shortfall.operators.rollups import refresh_assembly_metrics
 from shortfall.streaming.store import BatchStore
 
-STATE = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("flag_order", T.StructType([T.StructField("acted_at", T.TimestampType()),
-                                              T.StructField("action_id", T.LongType())])),
-    T.StructField("flag", T.BooleanType()),
-    T.StructField("deleted", T.BooleanType()),
-])
-
-
-def merge_state(state: DataFrame, events: DataFrame) -> DataFrame:
-    """Merge product events ``(id, acted_at, action_id, action)`` into the flag state."""
-    is_flag = F.col("action").isin("blacklist", "unblacklist")
-    fresh = events.select(
-        "id",
-        F.when(is_flag, F.struct("acted_at", "action_id")).alias("flag_order"),
-        F.when(is_flag, F.col("action") == "blacklist").alias("flag"),
-        (F.col("action") == "delete").alias("deleted"),
-    )
-    both = state.unionByName(fresh)
-    return both.groupBy("id").agg(
-        F.max("flag_order").alias("flag_order"),
-        F.max_by("flag", "flag_order").alias("flag"),
-        F.max("deleted").alias("deleted"),
-    )
-
 
-def apply_state(products: DataFrame, state: DataFrame) -> DataFrame:
-    s = state.select("id", F.col("flag").alias("_flag"), F.col("deleted").alias("_deleted"))
-    p = products.join(s, "id", "left")
-    return (p.filter(~F.coalesce("_deleted", F.lit(False)))
-            .withColumn("black_list", F.coalesce("_flag", "black_list"))
-            .drop("_flag", "_deleted"))
+def flag_events(log: DataFrame) -> DataFrame:
+    """``id, at, flag, deletes``: of each line named, its last flag with the place in the log, and whether it is deleted."""
+    acts = pick(log, "product", ["blacklist", "unblacklist", "delete"]).filter("target_id IS NOT NULL")
+    at = F.when(F.col("action") != "delete", log_order())
+    return acts.groupBy(F.col("target_id").alias("id")).agg(
+        F.max(at).alias("at"), F.max_by(F.col("action") == "blacklist", at).alias("flag"), (F.count_if(F.col("action") == "delete") > 0).alias("deletes"))
 
 
 class LiveMetrics:
-    def __init__(self, spark: SparkSession, assemblies: DataFrame, products: DataFrame, out_dir: str):
+    def __init__(self, spark: SparkSession, assemblies: DataFrame, products: DataFrame, out_dir: str, whole_every: int = 50):
         self.spark = spark
         self.assemblies = assemblies
-        self.products = products
+        self.initial = products.withColumns({"flagged": F.lit(None).cast("struct<acted_at: timestamp, action_id: long>"), "deleted": F.lit(False)})
         self.store = BatchStore(spark, f"{out_dir}/batches")
+        self.whole_every = whole_every
 
-    def _state(self, batch_id: int) -> DataFrame:
-        prev = self.store.latest_before(batch_id)
-        if prev is None:
-            return self.spark.createDataFrame([], STATE)
-        return self.store.read(prev, "product_state", STATE)
+    def _lines(self, before: int | None = None) -> DataFrame:
+        return self.store.current("products", self.initial, before=before)
+
+    def products(self) -> DataFrame:
+        """The lines that are left, with their flags."""
+        return self._lines().filter("NOT deleted").drop("flagged", "deleted")
+
+    def rollups(self, before: int | None = None) -> DataFrame:
+        """``assembly_id, products_count, total_missing_quantity`` of every task."""
+        start = refresh_assembly_metrics(self.assemblies, self.initial)
+        return self.store.current("assembly_rollups", start, "assembly_id", before)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        acts = existing(pick(admin_log(batch), "product", ["blacklist", "unblacklist", "delete"]), self.products)
-        events = acts.select(F.col("target_id").alias("id"), "acted_at", "action_id", "action")
-        state = merge_state(self._state(batch_id), events).checkpoint(eager=True)
-        touched_ids = events.select("id").distinct()
-        changed = apply_state(self.products.join(touched_ids, "id", "left_semi"), state)
-        touched_tasks = self.products.join(touched_ids, "id", "left_semi").select("assembly_id")
-        current = apply_state(self.products, state)
+        events = flag_events(admin_log(batch)).checkpoint()
+        lines, rollups = self._lines(batch_id), self.rollups(batch_id)
+        shown = ~F.col("black_list") & ~F.col("deleted")
+        later = F.col("at").isNotNull() & (F.col("flagged").isNull() | (F.col("at") > F.col("flagged")))
+        named = (keyed_join(lines, events, "id", "inner").withColumn("was_shown", shown)
+                 .withColumns({"black_list": F.when(later, F.col("flag")).otherwise(F.col("black_list")),
+                               "flagged": F.when(later, F.col("at")).otherwise(F.col("flagged")), "deleted": F.col("deleted") | F.col("deletes")})
+                 .withColumn("change", shown.cast("long") - F.col("was_shown").cast("long")).checkpoint())
+        changes = named.filter("change <> 0").groupBy("assembly_id").agg(
+            F.sum("change").alias("lines"), F.sum(F.col("change") * missing_units()).alias("missing"))
+        new_rollups = keyed_join(rollups, changes, "assembly_id", "inner").select(
+            "assembly_id", (F.col("products_count") + F.col("lines")).alias("products_count"),
+            (F.col("total_missing_quantity") + F.col("missing")).alias("total_missing_quantity"))
         folder = self.store.begin(batch_id)
-        state.write.parquet(f"{folder}/product_state")
-        changed.write.parquet(f"{folder}/products_changed")
-        refresh_touched(self.assemblies, current, touched_tasks).write.parquet(f"{folder}/assembly_rollups")
+        written = {"products": (lines, named.select(*lines.columns), "id"), "assembly_rollups": (rollups, new_rollups, "assembly_id")}
+        for name, (table, changed, key) in written.items():
+            if batch_id % self.whole_every == 0:
+                keyed_join(table, changed.select(key), key, "left_anti").unionByName(changed).write.parquet(f"{folder}/{name}.parquet")
+            else:
+                changed.write.parquet(f"{folder}/{name}_changed.parquet")
         self.store.commit(folder)
-
-    def rollups(self) -> DataFrame:
-        done = self.store.committed()
-        state = (self.store.read(done[max(done)], "product_state", STATE) if done
-                 else self.spark.createDataFrame([], STATE))
-        return refresh_assembly_metrics(self.assemblies, apply_state(self.products, state))

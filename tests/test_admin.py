@@ -13,6 +13,7 @@ from tests.oracle import rows_of
 
 import pandas as pd
 
+URL = re.compile(r"^(https?|ftp)://[^\s/?#]+\S*$", re.IGNORECASE)
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(data_dir(s))]
 
 PRODUCT_FIELDS = {"lm_code": "str", "title": "str", "department_id": "str", "quantity": "int",
@@ -85,7 +86,7 @@ def edits_model(spark, root):
         if any((required and not new[f]) or len(new[f] or "") > limit for f, (limit, required) in LIMITS[model].items()):
             continue
         if model == "product":
-            if new["image_url"] and not re.match(r"^(https?|ftp)://[^\s/?#]+\S*$", new["image_url"], re.I):
+            if new["image_url"] and not URL.match(new["image_url"]):
                 continue
             if new["collected_quantity"] > new["quantity"]:
                 continue

@@ -1,5 +1,6 @@
 """Each stream, fed in several files with a stop and a restart in between, equals its batch job."""
 
+import glob
 import os
 import tempfile
 import time
@@ -13,6 +14,8 @@ from shortfall.operators.rollups import refresh_assembly_metrics
 from shortfall.operators.visits import visit_log
 from shortfall.plans.streams import ingest_stream, live_assembly_metrics, visit_stream
 from shortfall.sources.tables import scan_table
+from shortfall.streaming.ingest import IngestStream
+from shortfall.streaming.metrics import LiveMetrics
 from tests.conftest import data_dir
 from tests.oracle import rows_of
 
@@ -61,6 +64,8 @@ def test_ingest_stream_equals_batch_across_restart(spark):
     ingest_stream(spark, ROOT, out, source=folder, files_per_batch=1)
     _release(paths[1:])
     got = ingest_stream(spark, ROOT, out, source=folder, files_per_batch=1)
+    written = {os.path.basename(path) for path in glob.glob(f"{out}/batches/*/*.parquet")}
+    assert "products_changed.parquet" in written and "products.parquet" not in written
     res = apply_messages(scan_table(spark, ROOT, "picking_messages"), scan_table(spark, ROOT, "assemblies"),
                          scan_table(spark, ROOT, "products"))
     expected = task_results(res.assemblies, res.products, res.touched_tasks)
@@ -82,6 +87,9 @@ def test_live_metrics_equal_batch_across_restart(spark):
     remaining = flagged.join(deleted_product_ids(log, products), "id", "left_anti")
     expected = refresh_assembly_metrics(scan_table(spark, ROOT, "assemblies"), remaining)
     assert rows_of(got.toPandas()) == rows_of(expected.toPandas())
+    # What the batches wrote makes up the products table, deleted lines left out.
+    now = LiveMetrics(spark, scan_table(spark, ROOT, "assemblies"), products, out).products()
+    assert rows_of(now.toPandas()) == rows_of(remaining.select(*now.columns).toPandas())
 
 
 def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
@@ -101,3 +109,16 @@ def test_visit_stream_goes_on_after_it_was_finished(spark):
     _release(paths[1:])
     got = visit_stream(spark, ROOT, out, source=folder)
     assert rows_of(got.toPandas()) == rows_of(visit_log(scan_table(spark, ROOT, "page_requests")).toPandas())
+
+
+def test_tables_written_as_a_whole_now_and_then_stay_the_same(spark):
+    folder, paths = _split(spark, "picking_messages", "seq", 3)
+    results = []
+    for every in (2, 50):
+        job = IngestStream(spark, scan_table(spark, ROOT, "assemblies"), scan_table(spark, ROOT, "products"),
+                           tempfile.mkdtemp(prefix="shortfall-ingest-"), whole_every=every)
+        for i, path in enumerate(paths):
+            job.process(spark.read.parquet(path), i)
+        job.process(spark.read.parquet(paths[2]), 2)  # a batch that Spark repeats after a failure
+        results.append(rows_of(job.lines().toPandas()))
+    assert results[0] == results[1]
