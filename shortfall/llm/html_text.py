@@ -8,6 +8,8 @@ to it are kept too unless they are mostly links, or frame the page and score low
 Navigation, adverts, notices, forms, comments
 and the like are left out wherever they stand.  What an element is called, or
 that it is a form, doesn't set it apart if it is wrapped around the article.
+Nor does an id that an article's section has from its own heading, as papers and
+pages made from Markdown have.
 """
 
 from __future__ import annotations
@@ -28,8 +30,12 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold text of the article.
 APART = frozenset(
-    "aside audio button canvas dialog footer head iframe label math menu nav noscript object option script search "
-    "select style svg template textarea title video".split())
+    "aside dialog footer head label menu nav option search title".split())
+# Those that may stand inside a sentence; formulas are text, but not their sources.
+SILENT = frozenset(
+    "annotation annotation-xml audio button canvas iframe noscript object script select style svg template textarea "
+    "video".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in a class, id or role that mark an element as apart from the article.
 MARKS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -39,6 +45,7 @@ MARKS = frozenset(
     "subscription taboola toolbar widget".split())
 # Those of them that mark what readers write, which may be longer than the article.
 REPLIES = frozenset("comment comments discussion disqus replies reply respond".split())
+FORM = frozenset(("form",))
 # Elements that a new one of the same kind closes, and where the search for it ends.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                   "th": {"td", "th"}, "option": {"option"}}
@@ -54,14 +61,16 @@ LINK_LIST = 0.7  # share of links in a list's text from which on it is a menu
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "apart", "marks", "points", "chars", "links", "anchors", "prose")
+    __slots__ = ("tag", "parent", "apart", "marks", "named", "title", "points", "chars", "links", "anchors", "jumps", "prose")
 
-    def __init__(self, tag: str, parent: _Node | None, apart: bool, marks: frozenset[str] = frozenset()):
+    def __init__(self, tag: str, parent: _Node | None, apart: bool, marks: frozenset[str] = frozenset(), named: bool = False):
         self.tag, self.parent, self.apart = tag, parent, apart
         self.marks = marks  # that set it apart, unless it is wrapped around the article
+        self.named = named  # whether they come from its id alone
+        self.title: frozenset[str] = frozenset()  # words of its first heading
         self.prose = 0  # characters below that are neither links nor apart for sure
         self.points = 5.0 if tag in ("article", "main") else 0.0
-        self.chars = self.links = self.anchors = 0  # of everything below
+        self.chars = self.links = self.anchors = self.jumps = 0  # of everything below; jumps are links within the page
 
 
 class _Page(HTMLParser):
@@ -73,6 +82,9 @@ class _Page(HTMLParser):
         self.nodes = [self.node]
         self.open: dict[str, int] = {}  # how many elements of each tag are open
         self.inline = 0  # open links
+        self.silent: list[str] = []  # open elements without text of the article
+        self.silent_in: _Node | None = None  # the element that the first of them lies in
+        self.core: _Node | None = None  # what the page is about, if known
         self.parts: list[str] = []
         self.part_links = 0
         self.blocks: list[tuple[_Node, str, int]] = []  # with how many characters are links
@@ -85,11 +97,16 @@ class _Page(HTMLParser):
             self.parts.append(" ")
         if tag in VOID and tag != "hr":
             return
+        if tag in SILENT:
+            self.silent_in = self.silent_in or self.node
+            self.silent.append(tag)
+            return
         if tag == "a":
             self.inline += 1
             self.node.anchors += 1
+            self.node.jumps += (dict(attrs).get("href") or "").startswith("#")
             return
-        if tag not in BLOCKS and tag not in APART or tag == "label" and not self.open.get("form"):
+        if tag not in BLOCKS and (self.silent or tag not in APART) or tag == "label" and not self.open.get("form"):
             return
         self.end_block()
         if tag == "hr":
@@ -99,13 +116,17 @@ class _Page(HTMLParser):
             self.close_nearest({"p"})
         if closes and any(self.open.get(t) for t in closes):
             self.close_nearest(closes)
-        self.node = _Node(tag, self.node, self.node.apart or self.is_apart(tag, attrs), self.marks_of(tag, attrs))
+        apart = self.node.apart or bool(self.silent) or self.is_apart(tag, attrs)
+        self.node = _Node(tag, self.node, apart, *self.marks_of(tag, attrs))
         self.nodes.append(self.node)
         self.open[tag] = self.open.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.inline = max(0, self.inline - 1)
+        elif tag in self.silent:
+            del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag):]
+            self.silent_in = self.silent_in if self.silent else None
         elif self.open.get(tag):
             self.end_block()
             while self.node.tag != tag:
@@ -113,6 +134,8 @@ class _Page(HTMLParser):
             self.leave()
 
     def handle_data(self, data: str) -> None:
+        if self.silent:
+            return
         self.parts.append(data)
         if self.inline:
             self.part_links += len(data)
@@ -128,6 +151,8 @@ class _Page(HTMLParser):
             self.leave()
 
     def leave(self) -> None:
+        if self.node is self.silent_in:  # its end also ends what was left open in it
+            self.silent, self.silent_in = [], None
         self.open[self.node.tag] -= 1
         self.node = self.node.parent
 
@@ -146,19 +171,20 @@ class _Page(HTMLParser):
         return False
 
     @staticmethod
-    def marks_of(tag: str, attrs: list) -> frozenset[str]:
-        """The words that mark an element as apart; its tag for a form."""
+    def marks_of(tag: str, attrs: list) -> tuple[frozenset[str], bool]:
+        """The words that mark an element as apart, its tag for a form, and whether they come from its id alone."""
         if tag in ROOTS:
-            return frozenset()
-        marks = {"form"} if tag == "form" else set()
+            return frozenset(), False
+        found: dict[str, set[str]] = {"id": set(), "class": set(), "role": set()}
         for name, value in attrs:
-            if name in ("class", "id", "role") and value:
+            if name in found and value and not (name == "id" and tag in TEXTUAL):
                 for word in value.lower().split():
                     # "with-sidebar" and "comments-open" say what stands beside the element, not what it is.
                     parts = re.split(r"[^a-z]+", word)
                     if parts[0] not in ("has", "no", "with") and parts[-1] not in ("closed", "open"):
-                        marks |= MARKS.intersection(parts)
-        return frozenset(marks)
+                        found[name] |= MARKS.intersection(parts)
+        other = found["class"] | found["role"] | (FORM if tag == "form" else set())
+        return frozenset(found["id"] | other), not other
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split()) if self.parts else ""
@@ -167,12 +193,12 @@ class _Page(HTMLParser):
             self.node.chars += len(text)
             links = min(links, len(text))
             self.node.links += links
+            if self.node.tag in HEADINGS and self.node.parent and not self.node.parent.title:
+                self.node.parent.title = frozenset(re.split(r"[^a-z]+", text.lower()))
             self.blocks.append((self.node, text, links))
 
     def set_marked_apart(self) -> None:
         """Set marked elements apart, except those that hold the article or most of its text."""
-        if not any(node.marks for node in self.nodes):
-            return
         replies: dict[int, bool] = {}
         for node in self.nodes:
             replies[id(node)] = not REPLIES.isdisjoint(node.marks) or node.parent is not None and replies[id(node.parent)]
@@ -190,6 +216,11 @@ class _Page(HTMLParser):
         articles = [node for node in self.nodes if node.tag == "article" and not node.marks
                     and node.prose >= ARTICLE_SHARE * page.prose]
         core = max(mains or articles or [page], key=lambda node: node.prose)
+        self.core = core
+        asks = set()  # elements around forms and replies
+        for node in reversed(self.nodes):
+            if node.parent is not None and (id(node) in asks or not (REPLIES | FORM).isdisjoint(node.marks)):
+                asks.add(id(node.parent))
         around = set()
         node = core
         while node is not None:
@@ -199,7 +230,9 @@ class _Page(HTMLParser):
         for node in self.nodes:
             inside[id(node)] = node is core or node.parent is not None and inside[id(node.parent)]
             wraps = id(node) in around or inside[id(node)] and 2 * node.prose > core.prose
-            node.apart = node.apart or bool(node.marks) and not wraps
+            topic = (inside[id(node)] and core.tag in ("article", "main") and node.named and node.marks <= node.title
+                     and not node.marks & REPLIES - {"discussion"} and id(node) not in asks)
+            node.apart = node.apart or bool(node.marks) and not wraps and not topic
 
     @staticmethod
     def article_around(node: _Node) -> _Node:
@@ -219,8 +252,14 @@ class _Page(HTMLParser):
                 node.parent.chars += node.chars
                 node.parent.links += node.links
                 node.parent.anchors += node.anchors
+                node.parent.jumps += node.jumps
+        article: dict[int, bool] = {}
         for node in self.nodes:
+            article[id(node)] = (node is self.core and node.tag in ("article", "main")
+                                 or node.parent is not None and article[id(node.parent)])
             menu = node.tag in ("ul", "ol", "dl", "table") and node.anchors > 2 and node.links > LINK_LIST * node.chars
+            # In an article, a list of links to elsewhere is part of it, such as its references.
+            menu = menu and (not article[id(node)] or 2 * node.jumps > node.anchors)
             node.apart = node.apart or menu or node.parent is not None and node.parent.apart
         kept = [(node, text) for node, text, _ in self.blocks if not node.apart]
         for node, text in kept:
