@@ -7,7 +7,7 @@ adding or subtracting its vector, without the rest of the text.
 
 The vector has two parts.  The *exact* lanes (modulo 2**64) come from a
 cryptographic hash of the paragraph: equal fingerprints mean equal paragraphs.
-The *near* lanes (modulo 2**16) add 1 or -1 for each run of three words, so that
+The *near* lanes (modulo 2**32) add 1 or -1 for each run of three words, so that
 the angle between two fingerprints tells how many runs their documents share.
 """
 
@@ -60,7 +60,7 @@ def fingerprint_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lane = text * NEAR_LANES + (runs % np.uint64(NEAR_LANES)).astype(np.int64)
         sign = np.where(runs >> np.uint64(63), 1, -1)
         near += np.bincount(lane, sign, len(near)).astype(np.int64)
-    return exact, near.astype(np.uint16).reshape(-1, NEAR_LANES)
+    return exact, near.astype(np.uint32).reshape(-1, NEAR_LANES)
 
 
 def add(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +75,7 @@ def subtract(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Row by row, 1 for equal fingerprints, else the cosine of the near lanes, at least 0."""
-    x, y = a[1].view(np.int16).astype(np.float64), b[1].view(np.int16).astype(np.float64)
+    x, y = a[1].view(np.int32).astype(np.float64), b[1].view(np.int32).astype(np.float64)
     size = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
     cosine = (x * y).sum(axis=1) / np.where(size > 0, size, 1)
     return np.where((a[0] == b[0]).all(axis=1), 1.0, np.clip(cosine, 0.0, 1.0))
