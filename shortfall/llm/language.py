@@ -150,5 +150,10 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents that are near a known language, with all their columns."""
-    return docs.filter(predicted_language(docs["text"], fit_languages(docs))["near"])
+    """The documents that are near a known language, with all their columns.
+
+    Without any labelled text no language is known, so all documents stay.
+    Else null texts and those without a letter go.
+    """
+    model = fit_languages(docs)
+    return docs.filter(predicted_language(docs["text"], model)["near"]) if model.languages else docs
