@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortfall.operators.joins import BROADCAST_BYTES, data_bytes, keyed_join
 from shortfall.session import checkpoint_dir
 
 STEPS = 4096  # into which a leaf's shuffled order is first divided to find where its draw ends
@@ -85,7 +86,7 @@ def plan_draw(sized: DataFrame, mix: Mix) -> DataFrame:
     leaves = sized.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens")).filter("tokens > 0")
     plan = (budgets(leaves, mix).withColumn("passes", F.floor(F.col("budget") / F.col("tokens") + 1e-9))
             .withColumn("rest", F.col("budget") - F.col("passes") * F.col("tokens")).checkpoint())
-    placed = sized.join(plan.select(*levels, "passes", "rest"), levels).withColumn("place", _order(mix, F.col("passes")))
+    placed = keyed_join(sized, plan.select(*levels, "passes", "rest"), levels, "inner").withColumn("place", _order(mix, F.col("passes")))
     step = F.shiftright("place", 28)  # STEPS of 2**40
     steps = placed.groupBy(*levels, "rest", step.alias("step")).agg(F.sum("n_tokens").alias("n"))
     ordered = Window.partitionBy(*levels).orderBy("step")
@@ -110,6 +111,8 @@ def draw(docs: DataFrame, plan: DataFrame, mix: Mix) -> DataFrame:
     chosen = plan.select(F.struct(*mix.levels, "passes", "cut").alias("_leaf"))
     same = [node == F.col(f"_leaf.{level}") for node, level in zip(_node(mix.levels), mix.levels)]
     extra = _order(mix, F.col("_leaf.passes")) <= F.col("_leaf.cut")
+    if data_bytes(chosen) <= BROADCAST_BYTES:  # a row for each leaf, so a large one isn't shuffled to it
+        chosen = F.broadcast(chosen)
     return docs.join(chosen, same, "left").withColumn(
         "copies", F.coalesce(F.col("_leaf.passes") + extra.cast("long"), F.lit(0))).drop("_leaf")
 
@@ -118,7 +121,8 @@ def mix_documents(docs: DataFrame, tokens: Column, mix: Mix) -> DataFrame:
     """``docs`` with ``copies``, drawn by the number of ``tokens`` that each document has.
 
     Documents are counted once, in narrow rows; their texts aren't shuffled.
-    Rows that share an id are drawn alike.
+    Rows that share an id are drawn alike.  A column of ``docs`` named ``copies``
+    is replaced.  No documents give none.
     """
     checkpoint_dir(docs.sparkSession)
     sized = docs.select("doc_id", *_node(mix.levels), tokens.alias("n_tokens")).checkpoint()
