@@ -145,8 +145,8 @@ def _by_rare_shingles(undecided: DataFrame, texts: DataFrame) -> DataFrame:
 
     Documents whose first common shingle is a frequent one share nothing but
     frequent ones, such as a passage that thousands quote.  They are put into
-    classes by which frequent shingles they hold, and meet only the *leader* of
-    each class, its smallest set.  A leader shares as much with another document
+    classes by which frequent shingles they hold, and only the *leader* of each
+    class, its smallest set, meets those of others.  A leader shares as much with another document
     as any member does, and is no larger, so if two members are alike, each is
     alike with the other's leader, and the leaders are alike too.
     """
@@ -160,11 +160,8 @@ def _by_rare_shingles(undecided: DataFrame, texts: DataFrame) -> DataFrame:
               .withColumn("class", F.sum(F.xxhash64(frequent).cast("decimal(38,0)")).over(Window.partitionBy("id"))))
     keys = ranked.filter((F.col("rank") <= _prefix(SIMILARITY / 100)) & (F.col("documents") > 1)).checkpoint()
     leaders = keys.groupBy("class", "component").agg(F.min(F.struct("size", "id")).alias("least")).select("least.id")
-    common = keys.filter(F.col("documents") > RARE)
-    pairs = (_meeting(keys.filter(F.col("documents") <= RARE), keys)
-             .union(_meeting(common, common.join(leaders, "id", "left_semi")))
-             .union(_meeting(common.join(leaders, "id", "left_semi"), common)))
-    return pairs.distinct()
+    common = keys.filter(F.col("documents") > RARE).join(leaders, "id", "left_semi")
+    return _meeting(keys.filter(F.col("documents") <= RARE), keys).union(_meeting(common, common)).distinct()
 
 
 def _prefix(shared: float) -> Column:
