@@ -1,6 +1,7 @@
 """Text operators against brute-force versions, on small rows made up here and on the test tables."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -263,6 +264,21 @@ def test_fingerprints(odd_docs, no_docs, spark):
     assert fingerprints.compare_with_edits(docs.filter("doc_id = 15")).count() == 1
 
 
+def test_likeness_is_that_of_runs_of_words():
+    """The likeness of made-up texts against exact counts of their runs, also where a text says one thing very often."""
+    def runs(text):
+        lines = [line.split() for line in text.split("\n")]
+        return Counter(tuple(words[i:i + fingerprints.RUN]) for words in lines for i in range(len(words)))
+
+    base = [f"w{i % 701}" for i in range(3000)]
+    for a, b in [("same " * 40_000, "same " * 30_000 + "other"), (" ".join(base), " ".join(base[:2250])), (" ".join(base[:700]), "x y z\n" * 50)]:
+        x, y = runs(a), runs(b)
+        exact = sum(x[r] * y[r] for r in x) / math.sqrt(sum(n * n for n in x.values()) * sum(n * n for n in y.values()))
+        found = fingerprints.likeness(*(fingerprints.fingerprint_vectors(pa.array([t])) for t in (a, b)))[0]
+        assert abs(found - exact) < 0.2
+    assert fingerprints.likeness(*[fingerprints.fingerprint_vectors(pa.array(["a b\n\nc", None]))] * 2).tolist() == [1.0, 1.0]
+
+
 def test_fingerprints_add_up():
     whole, start, end, turned = (fingerprints.fingerprint_vectors(pa.array([t]))
                                  for t in ("a b c d\ne f g", "a b c d", "e f g", "e f g\n\na b c d"))
@@ -344,5 +360,23 @@ def test_page_text_keeps_short_sections(page):
     assert text.split("\n") == [paragraph] * 10 + ["Notes", "A short one."]
 
 
+def test_page_text_keeps_topics_references_and_formulas():
+    """A made-up paper with ids made from its headings, among real extras."""
+    links = "".join(f"<li><a href=https://h/{i}>Source {i}</a></li>" for i in range(4))
+    jumps = "".join(f"<li><a href=#s{i}>Part {i}</a></li>" for i in range(4))
+    page = f"""<nav><a href=/>Home</a></nav><article><h1 id=navigation>Navigation at sea</h1><ul>{jumps}</ul>
+        <p>Ships, boats and rafts <svg><title>icon</title></svg><button>Copy</button>find their way by stars, and so on.</p>
+        <section id=discussion><h2>4 Discussion</h2><p>With <math><mi>x</mi><mo>=</mo><mn>1</mn>
+        <annotation encoding=tex>x = 1</annotation></math> it is, as we see, so.</p></section>
+        <section id=references><h2 id=copyright>References</h2><ul>{links}</ul></section>
+        <div class=ad><p>Buy a boat, now.</p></div>
+        <section id=discussion><h2>Discussion</h2><div class=comment><p>First, and I say so.</p></div></section>
+        <section id=comments><h2>Comments</h2><p>Great, thanks.</p></section>
+        <section id=newsletter><h2>Newsletter</h2><form><p>Sign up, today.</p></form></section></article>"""
+    assert main_text(page).split("\n") == [
+        "Navigation at sea", "Ships, boats and rafts find their way by stars, and so on.", "4 Discussion",
+        "With x=1 it is, as we see, so.", "References", *(f"Source {i}" for i in range(4))]
+
+
 def test_checksums_are_those_of_zlib(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x00\x00\x00"))).first()[0] == zlib.crc32(b"\x01\x00\x00\x00")
