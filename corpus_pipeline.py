@@ -1,5 +1,10 @@
 """From raw documents to packed training sequences, in stages that are each written and read again.
 
+Each stage keeps all columns of the documents, whatever their names; an empty
+table goes through all of them.  Null and empty texts go at the first stage,
+unless no document has a language label.  Rows that share an id count as one
+document: deduplication leaves one of them.
+
     spark-submit corpus_pipeline.py /data/tables /data/out
 """
 
@@ -45,9 +50,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that domains and languages weigh more alike, none of them twice."""
     bound_transfers(spark)
-    plan = Mix(levels=("_domain", "lang", "source"), passes=1)
-    drawn = mix_documents(docs.withColumn("_domain", length_domain()), token_count("text", tokenizer_path(TOKENIZER)), plan)
-    return drawn.filter("copies > 0").select(*docs.columns)
+    plan = Mix(levels=("domain", "lang", "source"), passes=1)
+    # Whole rows are put aside, so that none of their columns clashes with those of the draw.
+    rows = docs.select("doc_id", "text", "lang", "source", length_domain().alias("domain"), F.struct(*docs.columns).alias("row"))
+    drawn = mix_documents(rows, token_count("text", tokenizer_path(TOKENIZER)), plan)
+    return drawn.filter("copies > 0").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
