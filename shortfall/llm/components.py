@@ -21,15 +21,16 @@ def components(links: DataFrame) -> DataFrame:
     def smallest(edges: DataFrame) -> DataFrame:
         return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
 
+    # Both ends of an edge come from one row, as reading the edges twice would double the tasks of each step.
     def larger(edges: DataFrame) -> DataFrame:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         return (smallest(both).filter("b > a")
                 .select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct())
 
     def smaller(edges: DataFrame) -> DataFrame:
-        found = smallest(edges)
-        return (found.filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                .union(found.select("a", F.col("least").alias("b"))).distinct())
+        least = F.col("least").alias("b")
+        return (smallest(edges).select(F.inline(F.array(F.struct("a", least), F.struct(F.col("b").alias("a"), least))))
+                .filter("a > b").distinct())
 
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     seen = None
@@ -40,5 +41,5 @@ def components(links: DataFrame) -> DataFrame:
             break
         seen = state
     # Now every node is linked with the smallest of its component alone.
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+    return edges.select(F.inline(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("component")),
+                                         F.struct(F.col("b").alias("id"), F.col("b").alias("component"))))).distinct()

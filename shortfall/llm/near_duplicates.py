@@ -196,7 +196,9 @@ def find_groups(members: DataFrame, docs: DataFrame) -> DataFrame:
     groups = components(links)
     undecided = _undecided(members.filter("n > 2").select("key", "id"), groups).checkpoint()
     found = _confirmed(_by_rare_shingles(undecided, texts), texts)
-    return groups if found.isEmpty() else components(links.union(found))
+    if found.isEmpty():
+        return groups
+    return components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
