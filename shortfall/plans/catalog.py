@@ -29,6 +29,7 @@ JOBS = {
     "repeated_product_details": dashboard.repeated_product_details,
     "daily_stats": dashboard.daily_stats,
     "hourly_stats": dashboard.hourly_stats,
+    "forecast_short_lines": dashboard.forecast_short_lines,
     "daily_trend": dashboard.daily_trend,
     "critical_by_department": dashboard.critical_by_department,
     "critical_by_assembler": dashboard.critical_by_assembler,

@@ -7,11 +7,14 @@ only lines that are not ignored.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions import expressions as X
 from shortfall.operators import charts as C
+from shortfall.operators import forecast
 from shortfall.operators import stats as S
 from shortfall.operators.rollups import with_rollups
 from shortfall.operators.scope import Filters, chart_assemblies, dashboard_assemblies, lines_in_scope
@@ -202,3 +205,12 @@ def assembler_flags(spark: SparkSession, root: str) -> DataFrame:
     label = F.when(F.coalesce("assembler", F.lit("")) == "", "Не указан").otherwise(F.col("assembler"))
     return assembler_stats(spark, root).select(
         "assembler", label.alias("label"), "total_missing", X.assembler_flag().alias("high_missing"))
+
+
+FORECAST_FROM = date(2025, 12, 25)
+
+
+def forecast_short_lines(spark: SparkSession, root: str, start: date = FORECAST_FROM) -> DataFrame:
+    """Short lines to expect per department on each of the seven days from ``start`` on."""
+    t = _tables(spark, root)
+    return forecast.forecast_short_lines(t.assemblies, t.products, start)

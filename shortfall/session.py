@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,12 +51,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` in the shared folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/shortfall-runs/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that must touch the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
