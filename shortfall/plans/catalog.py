@@ -30,6 +30,7 @@ JOBS = {
     "daily_stats": dashboard.daily_stats,
     "hourly_stats": dashboard.hourly_stats,
     "forecast_short_lines": dashboard.forecast_short_lines,
+    "short_together": dashboard.short_together,
     "daily_trend": dashboard.daily_trend,
     "critical_by_department": dashboard.critical_by_department,
     "critical_by_assembler": dashboard.critical_by_assembler,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions import expressions as X
 from shortfall.operators import charts as C
-from shortfall.operators import forecast
+from shortfall.operators import forecast, together
 from shortfall.operators import stats as S
 from shortfall.operators.rollups import with_rollups
 from shortfall.operators.scope import Filters, chart_assemblies, dashboard_assemblies, lines_in_scope
@@ -214,3 +214,9 @@ def forecast_short_lines(spark: SparkSession, root: str, start: date = FORECAST_
     """Short lines to expect per department on each of the seven days from ``start`` on."""
     t = _tables(spark, root)
     return forecast.forecast_short_lines(t.assemblies, t.products, start)
+
+
+def short_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that run short in the same tasks more often than chance."""
+    t = _tables(spark, root)
+    return together.short_together(t.assemblies, t.products)
