@@ -54,8 +54,8 @@ def short_together(assemblies: DataFrame, products: DataFrame, least: int = 5, b
     lacks = lacking(assemblies, products).checkpoint()  # two narrow columns, read several times
     n = lacks.select(F.count_distinct("assembly_id")).first()[0]
     # A product that fewer tasks lack is in no pair.
-    tasks = lacks.groupBy("lm_code").agg(F.count(F.lit(1)).alias("tasks")).filter(F.col("tasks") >= least)
-    both = (pairs_per_task(lacks.join(tasks, "lm_code", "left_semi"), block)
+    tasks = lacks.groupBy("lm_code").agg(F.count(F.lit(1)).alias("tasks")).filter(F.col("tasks") >= least).checkpoint()
+    both = (pairs_per_task(keyed_join(lacks, tasks.select("lm_code"), "lm_code"), block)
             .groupBy("lm_code_a", "lm_code_b").agg(F.count(F.lit(1)).alias("tasks_both"))
             .filter(F.col("tasks_both") >= least))
     for side in ("a", "b"):
