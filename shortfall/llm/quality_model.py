@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from shortfall.llm.ngrams import codes
 from shortfall.llm.texts import Words, flat, slices
@@ -61,7 +62,8 @@ def _held(texts: pa.Array) -> list[np.ndarray]:
     running[text[2:][again[1:] & again[:-1]], 1] = True
     seen, held = np.zeros(BUCKETS, bool), []
     for row, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-        inside = grams[start:max(end - NGRAM + 1, min(start + 1, end))]
+        # A text shorter than an n-gram is one itself, whatever text comes next.
+        inside = grams[start:end - NGRAM + 1] if end - start >= NGRAM else codes(data[start:end], NGRAM, BUCKETS)[:1]
         seen[inside] = True
         distinct = np.flatnonzero(seen) if len(inside) > BUCKETS // 16 else np.unique(inside)
         held.append(np.append(distinct, BUCKETS + np.flatnonzero(running[row])))
@@ -69,11 +71,18 @@ def _held(texts: pa.Array) -> list[np.ndarray]:
     return held
 
 
-def _descend(rows: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> tuple[np.ndarray, float]:
+@F.arrow_udf(BinaryType())
+def _features(texts: pa.Array) -> pa.Array:
+    """:func:`_held` of a column of whole texts, as 32-bit integers; a text of any length has at most ``FEATURES``."""
+    return pa.array([held.astype(np.int32).tobytes() for part in slices(texts) for held in _held(part)], pa.binary())
+
+
+def _descend(rows: list[np.ndarray], ratio: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias of least hinge loss, by dual coordinate descent.
 
-    Each row has one dual variable between 0 and the penalty.  A step solves for
-    one of them exactly and moves the weights along that row alone.
+    A row holds the log ratios of its features, scaled to length 1.  It has one
+    dual variable between 0 and the penalty.  A step solves for one of them
+    exactly and moves the weights along that row alone.
     """
     weights, bias = np.zeros(FEATURES), 0.0
     sign = np.where(good, 1.0, -1.0)
@@ -83,7 +92,7 @@ def _descend(rows: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> tup
     order = np.random.default_rng(7)
     for _ in range(PASSES):
         for i in order.permutation(len(rows)):
-            where, value = rows[i]
+            where, value = rows[i], _scaled(ratio, rows[i])
             slack = sign[i] * (weights[where] @ value + bias) - 1
             moved = min(max(dual[i] - slack / 2, 0.0), cost[i])  # rows have length 1, and 1 for the bias
             if moved != dual[i]:
@@ -94,6 +103,10 @@ def _descend(rows: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> tup
     return weights, bias
 
 
+def _scaled(ratio: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return ratio[grams] / (np.linalg.norm(ratio[grams]) or 1.0)
+
+
 def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the curve that turns margins into probabilities, by Newton's method."""
     x = np.column_stack([margins, np.ones(len(margins))])
@@ -108,20 +121,19 @@ def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 def _fit(sample: pd.DataFrame) -> pd.DataFrame:
     sample = sample.sort_values("doc_id", kind="stable")
-    held = _held(pa.array(sample["text"], pa.large_string()))
+    rows = [np.frombuffer(held, np.int32) for held in sample["held"]]
     good = sample["quality"].to_numpy() == 1
     counts = np.ones((2, FEATURES))
-    for grams, is_good in zip(held, good):
+    for grams, is_good in zip(rows, good):
         counts[int(is_good), grams] += 1
     share = counts / counts.sum(axis=1, keepdims=True)
     ratio = np.log(share[1] / share[0])
-    rows = [(grams, ratio[grams] / (np.linalg.norm(ratio[grams]) or 1.0)) for grams in held]
     test = np.arange(len(rows)) % 5 == 4
     if len(rows) < 10 or min(good[test].sum(), (~good[test]).sum()) == 0:
         test[:] = True
     train = ~test if not test.all() else test
-    weights, bias = _descend([r for r, t in zip(rows, train) if t], good[train])
-    margins = np.array([weights[w] @ v + bias for w, v in rows])
+    weights, bias = _descend([r for r, t in zip(rows, train) if t], ratio, good[train])
+    margins = np.array([weights[r] @ _scaled(ratio, r) + bias for r in rows])
     slope, shift = _logistic(margins[test], good[test])
     return pd.DataFrame({"weights": [weights * ratio], "scale": [ratio * ratio], "bias": [bias],
                          "slope": [slope], "shift": [shift]})
@@ -130,13 +142,17 @@ def _fit(sample: pd.DataFrame) -> pd.DataFrame:
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit a model to about ``rows`` documents with a ``quality`` label, chosen by a hash of their ids.
 
-    The sample has a fixed size, so one task fits it.  Without labels every text
-    scores one half.
+    The sample has a fixed number of rows, and only the features of each text are
+    sent to the task that fits the model, so its memory is bounded however long the
+    texts are.  With fewer than 10 rows, or too few of either label, the logistic
+    curve is fitted to the rows that the weights come from.  Without labels every
+    text scores one half.
     """
     labels = labels.filter(F.col("quality").isNotNull()).select("doc_id", "quality")
     share = min(1.0, rows / max(labels.count(), 1))
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # about `rows` rows at any size
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(  # about `rows` rows at any size
+        "doc_id", "quality", _features("text").alias("held"))
     found = (sample.groupBy().applyInPandas(
         _fit, "weights array<double>, scale array<double>, bias double, slope double, shift double").collect())
     if not found:

@@ -296,6 +296,15 @@ def test_quality_model_on_held_out_labels(spark, odd_docs, no_docs):
     assert quality_model.score_quality(no_docs, none, F.lit(False)).count() == 0
 
 
+def test_quality_depends_on_the_text_alone():
+    weights = np.random.default_rng(3).normal(size=(2, quality_model.FEATURES))
+    model = quality_model.QualityModel(weights[0], weights[1] ** 2, 0.1, 1.0, 0.0)
+    texts = ["ab", "", None, "xyz", "é", "two two", "a longer text", "ab"]
+    together = model.scores(pa.array(texts, pa.string()))
+    alone = [model.scores(pa.array([text], pa.string()))[0] for text in texts]
+    assert together.tolist() == alone
+
+
 def test_mix_fills_siblings_first(spark, odd_docs, no_docs):
     tokens = {("a", "x"): 100, ("a", "y"): 1000, ("b", "z"): 1000}
     leaves = spark.createDataFrame([(*k, v) for k, v in tokens.items()], "domain string, lang string, tokens long")
