@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shortfall.session import checkpoint_dir
 
+DEEPEST = 10_000  # rows up to the end of a page for which each task keeps its best rows in memory
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -55,7 +56,16 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def page(numbered: DataFrame, number: int, size: int, column: str = "row_number") -> DataFrame:
-    """Rows of page ``number`` (from 1) of ``size`` rows of a numbered frame."""
-    first = (number - 1) * size + 1
-    return numbered.filter(F.col(column).between(first, first + size - 1))
+def page(df: DataFrame, order: list[Column], number: int, size: int, name: str = "row_number",
+         deepest: int = DEEPEST) -> DataFrame:
+    """Page ``number`` (from 1) of ``size`` rows of ``df`` in ``order``, with each row's position in the whole.
+
+    Each partition keeps the rows that may come up to the end of the page, so that
+    the table is neither shuffled nor sorted for them.  A page that ends beyond
+    ``deepest`` rows is cut from the numbered table instead.
+    """
+    first = (number - 1) * size
+    if first + size > deepest:
+        return number_rows(df, order, name).filter(F.col(name).between(first + 1, first + size))
+    rows = df.orderBy(*order).offset(first).limit(size)
+    return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long") + first)

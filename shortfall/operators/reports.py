@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions import expressions as X
-from shortfall.operators.ordering import number_rows
+from shortfall.operators.ordering import number_rows, page
 from shortfall.operators.scope import Filters, export_assemblies, table_assemblies, with_shortage
 
 NO_ASSEMBLER = "Не указан"
@@ -18,12 +18,16 @@ DASH = "-"
 STATUS_LABELS = {"PARTIALLY_PICKED": "Частично собрано", "PICKED": "Собрано"}
 
 
-def shortage_rows(assemblies: DataFrame, products: DataFrame, f: Filters) -> DataFrame:
-    """One row per visible line (of the department filter, if any) of each task in scope.
+def _shortage_order() -> list[Column]:
+    """Newest task first, then order, task and id, then most missing first."""
+    return [F.desc("created_at"), F.asc("order_number"), F.asc("task_id"), F.asc("assembly_id"),
+            F.desc("missing_quantity"), F.asc("product_id")]
+
 
-    Tasks in scope without such a line give no row.  Rows are numbered in
-    display order: newest task first, then order, task and id, then most
-    missing first.
+def shortage_lines(assemblies: DataFrame, products: DataFrame, f: Filters) -> DataFrame:
+    """One row per visible line (of the department filter, if any) of each task in scope, in no order.
+
+    Tasks in scope without such a line give no row.
     """
     tasks = table_assemblies(assemblies, products, f)
     lines = with_shortage(products.filter(~F.col("black_list")))
@@ -34,7 +38,7 @@ def shortage_rows(assemblies: DataFrame, products: DataFrame, f: Filters) -> Dat
     lines = lines.select(F.col("id").alias("product_id"), "assembly_id", "lm_code", "department_id",
                          "title", "quantity", "collected_quantity", "missing_quantity", "is_critical")
     rows = t.join(lines, "assembly_id", "inner")
-    shaped = rows.select(
+    return rows.select(
         "created_at", "assembly_id", "product_id", "order_number", "task_id",
         X.or_default("assembly_zone", DASH).alias("assembly_zone"),
         X.or_default("assembler", NO_ASSEMBLER).alias("assembler"),
@@ -47,9 +51,16 @@ def shortage_rows(assemblies: DataFrame, products: DataFrame, f: Filters) -> Dat
         F.col("missing_quantity").try_cast("int").alias("missing_quantity"),
         "is_critical",
     )
-    order = [F.desc("created_at"), F.asc("order_number"), F.asc("task_id"), F.asc("assembly_id"),
-             F.desc("missing_quantity"), F.asc("product_id")]
-    return number_rows(shaped, order).drop("created_at")
+
+
+def shortage_rows(assemblies: DataFrame, products: DataFrame, f: Filters) -> DataFrame:
+    """:func:`shortage_lines`, numbered in display order."""
+    return number_rows(shortage_lines(assemblies, products, f), _shortage_order()).drop("created_at")
+
+
+def shortage_page(assemblies: DataFrame, products: DataFrame, f: Filters, number: int, size: int) -> DataFrame:
+    """The rows of one page of :func:`shortage_rows`."""
+    return page(shortage_lines(assemblies, products, f), _shortage_order(), number, size).drop("created_at")
 
 
 SHORTAGE_COLUMNS = ["row_number", "assembly_id", "product_id", "order_number", "task_id",
@@ -104,14 +115,13 @@ EXPORT_HEADERS = ["№", "Номер заказа", "ID задачи", "Зона
                   "Статус", "Количество товаров"]
 
 
-def export_rows(assemblies: DataFrame, products: DataFrame, f: Filters,
-                export_zone: str = "UTC") -> DataFrame:
-    """Flat export: one row per line of each task in scope, ignored ones included.
+def export_lines(assemblies: DataFrame, products: DataFrame, f: Filters,
+                 export_zone: str = "UTC") -> DataFrame:
+    """Rows of the flat export without their numbers: one per line of each task in scope, ignored ones included.
 
     A task without lines gives one placeholder row.  Each row carries the task's
     line count (ignored lines counted).  Dates and times are printed in
-    ``export_zone``.  Rows are numbered newest sender time first, a task's rows
-    together, most missing first.
+    ``export_zone``.
     """
     tasks = export_assemblies(assemblies, f).select(
         F.col("id").alias("assembly_id"), "order_number", "task_id", "assembly_zone", "assembler",
@@ -122,7 +132,7 @@ def export_rows(assemblies: DataFrame, products: DataFrame, f: Filters,
     counts = products.groupBy("assembly_id").agg(F.count(F.lit(1)).alias("line_count"))
     rows = tasks.join(lines, "assembly_id", "left").join(counts, "assembly_id", "left")
     childless = F.col("product_id").isNull()
-    shaped = rows.select(
+    return rows.select(
         "timestamp", "assembly_id", "product_id",
         F.col("missing_quantity").alias("_missing"),
         F.col("order_number").alias(EXPORT_HEADERS[1]),
@@ -138,23 +148,26 @@ def export_rows(assemblies: DataFrame, products: DataFrame, f: Filters,
         F.col("status_str").alias(EXPORT_HEADERS[11]),
         F.coalesce(F.col("line_count"), F.lit(0).cast("long")).alias(EXPORT_HEADERS[12]),
     )
+
+
+def export_rows(assemblies: DataFrame, products: DataFrame, f: Filters,
+                export_zone: str = "UTC") -> DataFrame:
+    """The flat export: :func:`export_lines`, newest sender time first, a task's rows together, most missing first."""
     order = [F.desc("timestamp"), F.asc("assembly_id"), F.desc_nulls_last("_missing"),
              F.asc_nulls_first("product_id")]
-    numbered = number_rows(shaped, order, EXPORT_HEADERS[0])
+    numbered = number_rows(export_lines(assemblies, products, f, export_zone), order, EXPORT_HEADERS[0])
     return numbered.select(*EXPORT_HEADERS)
 
 
-def export_column_widths(rows: DataFrame, headers: list[str] | None = None,
-                         cap: int = 50, pad: int = 2) -> DataFrame:
+def export_column_widths(lines: DataFrame, headers: list[str], cap: int = 50, pad: int = 2) -> DataFrame:
     """Sheet column widths: ``min(max(longest value, header) + pad, cap)`` per column.
 
-    One global aggregate of the longest text per column, then an unpivot.
+    The first header is that of the row numbers.  They aren't needed here: the
+    longest is the number of rows.
     """
-    headers = headers or rows.columns
-    longest = rows.agg(*[
-        F.coalesce(F.max(F.length(F.col(f"`{h}`").cast("string"))), F.lit(0)).alias(f"c{i}")
-        for i, h in enumerate(headers)
-    ])
+    number = F.length(F.count(F.lit(1)).cast("string"))
+    values = [F.coalesce(F.max(F.length(F.col(f"`{h}`").cast("string"))), F.lit(0)) for h in headers[1:]]
+    longest = lines.agg(*[width.alias(f"c{i}") for i, width in enumerate([number, *values])])
     stacked = longest.select(F.explode(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(h).alias("column_name"), F.col(f"c{i}").alias("longest"))
         for i, h in enumerate(headers)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shortfall.functions import expressions as X
 from shortfall.operators import reports as R
-from shortfall.operators.ordering import page
 from shortfall.operators.rollups import refresh_assembly_metrics as _refresh
 from shortfall.operators.scope import Filters
 from shortfall.session import prepare, work_dir
@@ -35,8 +34,7 @@ def shortage_table(spark: SparkSession, root: str, filters: Filters = TABLE_FILT
 def table_page(spark: SparkSession, root: str, number: int = 3, filters: Filters = TABLE_FILTERS) -> DataFrame:
     """One page of the shortage table."""
     t = _tables(spark, root)
-    rows = R.shortage_rows(t.assemblies, t.products, filters)
-    return page(rows, number, TABLE_PAGE_SIZE).select(
+    return R.shortage_page(t.assemblies, t.products, filters, number, TABLE_PAGE_SIZE).select(
         "row_number", "assembly_id", "product_id", "order_number", "assembler", "lm_code",
         "missing_quantity")
 
@@ -123,9 +121,7 @@ def export_job(spark: SparkSession, root: str, filters: Filters = Filters(),
 def export_column_widths(spark: SparkSession, root: str, filters: Filters = Filters()) -> DataFrame:
     """Sheet column widths of the export."""
     t = _tables(spark, root)
-    rows = R.export_rows(t.assemblies, t.products, filters)
-    return R.export_column_widths(rows, R.EXPORT_HEADERS)
-
+    return R.export_column_widths(R.export_lines(t.assemblies, t.products, filters), R.EXPORT_HEADERS)
 
 
 def nested_assemblies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
