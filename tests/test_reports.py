@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shortfall.operators.ordering import page
 from shortfall.operators.reports import EXPORT_HEADERS
+from shortfall.operators.scope import Filters
 from shortfall.plans import dashboard, reports
 from shortfall.sources.tables import ASSEMBLIES, PRODUCTS, write_table
 from tests.conftest import data_dir
@@ -25,6 +26,13 @@ def test_pages_make_up_the_whole_table(spark, deepest):
     assert found == [(n, *row) for n, row in enumerate(expected, 1)]
 
 
+def test_page_of_the_unfiltered_table(spark):
+    whole = reports.shortage_table(spark, data_dir("sf0.01"), Filters()).filter("row_number between 101 and 150")
+    part = reports.table_page(spark, data_dir("sf0.01"), 3, Filters())
+    assert part.count() == 50
+    assert sorted(part.collect()) == sorted(whole.select(*part.columns).collect())
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     """Tasks and lines made up for the test: one task has an ignored line, one has no lines and blank fields."""
