@@ -61,14 +61,15 @@ class LiveMetrics:
                  .withColumn("change", shown.cast("long") - F.col("was_shown").cast("long")).checkpoint())
         changes = named.filter("change <> 0").groupBy("assembly_id").agg(
             F.sum("change").alias("lines"), F.sum(F.col("change") * missing_units()).alias("missing"))
-        new_rollups = keyed_join(rollups, changes, "assembly_id", "inner").select(
-            "assembly_id", (F.col("products_count") + F.col("lines")).alias("products_count"),
-            (F.col("total_missing_quantity") + F.col("missing")).alias("total_missing_quantity"))
         folder = self.store.begin(batch_id)
-        written = {"products": (lines, named.select(*lines.columns), "id"), "assembly_rollups": (rollups, new_rollups, "assembly_id")}
-        for name, (table, changed, key) in written.items():
-            if batch_id % self.whole_every == 0:
-                keyed_join(table, changed.select(key), key, "left_anti").unionByName(changed).write.parquet(f"{folder}/{name}.parquet")
-            else:
-                changed.write.parquet(f"{folder}/{name}_changed.parquet")
+        whole = batch_id % self.whole_every == 0
+        # Where all roll-ups are written, they are worked out once, changed or not.
+        new_rollups = keyed_join(rollups, changes, "assembly_id", "left" if whole else "inner").select("assembly_id", *(
+            (F.col(total) + F.coalesce(change, F.lit(0).cast("long"))).alias(total)
+            for total, change in (("products_count", "lines"), ("total_missing_quantity", "missing"))))
+        changed = named.select(*lines.columns)
+        if whole:
+            changed = keyed_join(lines, changed.select("id"), "id", "left_anti").unionByName(changed)
+        for name, rows in (("products", changed), ("assembly_rollups", new_rollups)):
+            rows.write.parquet(f"{folder}/{name}{'' if whole else '_changed'}.parquet")
         self.store.commit(folder)

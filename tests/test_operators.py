@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shortfall.functions import expressions as X
 from shortfall.operators.joins import data_bytes, keyed_join
 from shortfall.operators.ordering import number_rows
+from shortfall.operators.rollups import refresh_assembly_metrics
 from shortfall.operators.visits import debounce
 
 
@@ -135,3 +136,15 @@ def test_facets_and_flags(spark):
     flags = spark.createDataFrame([(101, 49.9), (100, 80.0)], "total_missing long, percent_collected double").select(
         X.assembler_flag().alias("f"), X.collected_class().alias("c")).collect()
     assert [(r.f, r.c) for r in flags] == [(True, "danger"), (False, "success")]
+
+
+def test_lines_are_summed_up_before_they_meet_their_tasks(spark):
+    """Only the sums of each task are sorted for the join, however many lines there are."""
+    tasks = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id long")
+    lines = spark.createDataFrame(
+        [(1, 5, 2, False), (1, 4, 4, False), (1, 9, 0, True), (2, 3, 0, False), (3, 7, 0, False), (None, 8, 0, False)],
+        "assembly_id long, quantity int, collected_quantity int, black_list boolean")
+    got = refresh_assembly_metrics(tasks, lines)
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, 2, 3), (2, 1, 3), (2, 1, 3), (None, 0, 0)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and plan.index("Join") < plan.index("Aggregate")
