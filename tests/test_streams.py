@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 import time
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from shortfall.operators.ingest import apply_messages, task_results
 from shortfall.operators.rollups import refresh_assembly_metrics
 from shortfall.operators.visits import visit_log
 from shortfall.plans.streams import ingest_stream, live_assembly_metrics, visit_stream
-from shortfall.sources.tables import scan_table
+from shortfall.sources.tables import ASSEMBLIES, PRODUCTS, scan_table
 from shortfall.streaming.ingest import IngestStream
 from shortfall.streaming.metrics import LiveMetrics
 from tests.conftest import data_dir
@@ -122,3 +123,19 @@ def test_tables_written_as_a_whole_now_and_then_stay_the_same(spark):
         job.process(spark.read.parquet(paths[2]), 2)  # a batch that Spark repeats after a failure
         results.append(rows_of(job.lines().toPandas()))
     assert results[0] == results[1]
+
+
+def test_task_results_read_no_texts_of_lines(spark):
+    at = datetime(2025, 12, 1, tzinfo=timezone.utc)
+    tasks = spark.createDataFrame([(1, "O1", "T1", "NEW", None, None, at, "tracker", False, at, at)], ASSEMBLIES)
+    lines = spark.createDataFrame([(5, 1, "100", None, "old", None, 10, 4, None, False, at, at)], PRODUCTS)
+    # A picking message made up for the test.
+    body = ('{"timestamp": "2025-12-21T03:00:00Z", "assemblies_count": 1, "assemblies": [{"order": "O1", "taskId": "T1", '
+            '"products": [{"lmCode": "200", "title": "Bolt", "quantity": 3, "collected_quantity": 1}]}]}')
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    job = IngestStream(spark, tasks, lines, tempfile.mkdtemp(prefix="shortfall-ingest-"))
+    job.process(spark.createDataFrame([(1, at, body)], "seq long, received_at timestamp, body string"), 0)
+    got = job.tasks()
+    assert [(r.order_number, r.products_count, r.total_missing_quantity, r.inserted) for r in got.collect()] == [("O1", 2, 8, False)]
+    read = [x for x in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation" in x]
+    assert read and not [x for x in read if "title" in x]
