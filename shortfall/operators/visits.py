visit_stream: shuffle each request once

Symptom: visit_stream wrote 400 MB of shuffle data for 0.02 GB of requests.
Evidence: Whole requests were shuffled three times: to drop copies, to join the last kept times and for the debounce. Finding out whether a session pauses between two hours shuffled the times of all hits.
Fix: The debounce drops the copies, as it does for the batch log. Last kept times are broadcast if they take at most 64 MB, else joined by a shuffle. Pauses are looked for among hits within 30 seconds of a full hour, and only visits that still matter to later requests are grouped for the state.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1167 -> 608 s, shuffle 4.43 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 302 -> 319 MB; at 6 GB of input CPU 4046 -> 2396 s, shuffle 27.40 -> 4.72 GB, spill 2.48 -> 0.00 GB, read 3.14 -> 2.98 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 906 -> 252 MB; with hot keys, at 1 GB of input CPU 1019 -> 700 s, shuffle 4.17 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.42 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 302 -> 319 MB.

@@ -144,7 +144,10 @@ def follow(gap_us: int):
 def _last_before(hits: DataFrame, keys: list[str], gap_us: int, piece_us: int) -> DataFrame | None:
     """``(key, piece, before)`` of pieces that no pause separates from the one before, or None if all are."""
     order = Window.partitionBy("_key").orderBy("_piece")
-    ends = hits.groupBy("_key", "_piece").agg(F.min("_us").alias("first"), F.max("_us").alias("last"))
+    # Only hits near the edges of a piece can be so close to those of another.
+    since_start = F.pmod("_us", F.lit(piece_us))
+    near_edges = hits.filter((since_start < gap_us) | (since_start >= piece_us - gap_us))
+    ends = near_edges.groupBy("_key", "_piece").agg(F.min("_us").alias("first"), F.max("_us").alias("last"))
     pieces = (ends.withColumn("goes_on", F.coalesce(F.col("first") - F.lag("last").over(order) < gap_us, F.lit(False)))
               .withColumn("is_followed", F.coalesce(F.lead("goes_on").over(order), F.lit(False)))
               .withColumn("_chain", F.max(F.when(~F.col("goes_on"), F.col("_piece"))).over(order))

@@ -3,13 +3,13 @@
 Requests may arrive up to ``delay`` behind the latest time already seen, and
 they are placed by time, not dropped.  So each micro-batch:
 
-1. adds the new tracked requests to the pending rows of earlier batches
-   (identical repeats count once);
+1. adds the new tracked requests to the pending rows of earlier batches;
 2. advances the clock to the latest time seen; every pending row older than
    ``clock - delay`` can no longer be preceded by a later arrival, so it is
    released;
 3. runs the same sorted debounce as the batch job over the released rows,
-   seeded per (session, URL) with the last kept time from the state table;
+   seeded per (session, URL) with the last kept time from the state table
+   (identical repeats count once, as no time passes between them);
 4. appends the writable kept rows to the visit table (partitioned by date),
    and writes the new state: pending rows, last kept time per key (keys whose
    last kept time is 30 s behind the release point are expired - no later row
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shortfall.operators import visits as V
+from shortfall.operators.joins import keyed_join
 from shortfall.streaming.store import BatchStore
 
 KEY_STATE = T.StructType([
@@ -62,12 +63,11 @@ class VisitStream:
         """Debounce rows older than ``release_us``; returns (visits, new key state, still pending)."""
         ready = pending.filter(F.unix_micros("timestamp") < release_us)
         waiting = pending.filter(F.unix_micros("timestamp") >= release_us)
-        seeded = ready.join(keys, V.VISIT_KEY, "left")
+        seeded = keyed_join(ready, keys, V.VISIT_KEY, "left")
         kept = V.debounce(seeded, seconds=self.seconds, prev_kept="last_kept_us").checkpoint(eager=True)
-        latest = kept.groupBy(*V.VISIT_KEY).agg(F.max(F.unix_micros("timestamp")).alias("last_kept_us"))
-        merged = (keys.join(latest.withColumnRenamed("last_kept_us", "_new"), V.VISIT_KEY, "full_outer")
-                  .select(*V.VISIT_KEY, F.coalesce("_new", "last_kept_us").alias("last_kept_us")))
-        live = merged.filter(F.col("last_kept_us") + F.lit(self.seconds * 1_000_000) > release_us)
+        latest = kept.select(*V.VISIT_KEY, F.unix_micros("timestamp").alias("last_kept_us"))
+        live = (keys.unionByName(latest).filter(F.col("last_kept_us") + F.lit(self.seconds * 1_000_000) > release_us)
+                .groupBy(*V.VISIT_KEY).agg(F.max("last_kept_us").alias("last_kept_us")))
         return V.writable(kept).select(*V.VISIT_COLUMNS), live, waiting
 
     def _write(self, store: BatchStore, batch_id: int, visits: DataFrame, keys: DataFrame,
@@ -83,7 +83,7 @@ class VisitStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pending, keys, clock = self._state(batch_id)
         fresh = V.shape_visits(V.tracked_requests(batch)).select(*PENDING.fieldNames())
-        buffer = pending.unionByName(fresh).dropDuplicates().checkpoint(eager=True)
+        buffer = pending.unionByName(fresh).checkpoint(eager=True)
         seen = buffer.agg(F.max(F.unix_micros("timestamp")).alias("m")).first()["m"]
         before = clock.first()["clock_us"]
         known = [v for v in (seen, before) if v is not None]

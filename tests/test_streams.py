@@ -4,7 +4,7 @@ import glob
 import os
 import tempfile
 import time
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +14,10 @@ from shortfall.operators.ingest import apply_messages, task_results
 from shortfall.operators.rollups import refresh_assembly_metrics
 from shortfall.operators.visits import visit_log
 from shortfall.plans.streams import ingest_stream, live_assembly_metrics, visit_stream
-from shortfall.sources.tables import ASSEMBLIES, PRODUCTS, scan_table
+from shortfall.sources.tables import ASSEMBLIES, PAGE_REQUESTS, PRODUCTS, scan_table
 from shortfall.streaming.ingest import IngestStream
 from shortfall.streaming.metrics import LiveMetrics
+from shortfall.streaming.visits import VisitStream
 from tests.conftest import data_dir
 from tests.oracle import rows_of
 
@@ -112,6 +113,33 @@ def test_visit_stream_goes_on_after_it_was_finished(spark):
     assert rows_of(got.toPandas()) == rows_of(visit_log(scan_table(spark, ROOT, "page_requests")).toPandas())
 
 
+def test_visit_stream_shuffles_requests_once(spark, scratch_dir, monkeypatch):
+    """Requests go to the debounce as they were read, and copies, also in later batches, count once."""
+    base = datetime(2025, 12, 1, 10, tzinfo=timezone.utc)
+
+    def requests(*rows):  # made up for the test
+        values = [{"request_id": i, "ts": base + timedelta(seconds=at), "session_key": session, "method": "GET", "path": "/a/",
+                   "full_url": "https://h/a/", "remote_addr": "10.0.0.1"} for i, session, at in rows]
+        return spark.createDataFrame(values, PAGE_REQUESTS)
+
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args, **options):
+        plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    job = VisitStream(spark, scratch_dir)
+    job.process(requests((1, "s", 0), (1, "s", 0), (2, None, 5), (3, None, 8), (4, "s", 20), (5, "t", 611)), 0)
+    job.process(requests((4, "s", 20), (6, "s", 35), (6, "s", 35), (5, "t", 611), (7, "t", 640)), 1)
+    job.flush()
+    assert sorted(r.request_id for r in job.visits().collect()) == [1, 2, 5, 6]
+    assert {plan.count("Exchange hashpartitioning") for columns, plan in plans if "user_agent" in columns} == {0, 1}
+    # Whether a session pauses between two hours is found from hits near the full hour.
+    assert all("pmod(" in plan for columns, plan in plans if "_chain" in columns)
+
+
 def test_tables_written_as_a_whole_now_and_then_stay_the_same(spark):
     folder, paths = _split(spark, "picking_messages", "seq", 3)
     results = []
