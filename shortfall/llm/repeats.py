repeated_words: solve each run of repeated words once

Symptom: Finding repeated words took 1007 CPU seconds for each GB of documents, 820 of them in Python.
Evidence: A profile showed most of the time in the search for the ends of runs. It began anew at every few words of a run, and again for each multiple of the run's period.
Fix: Boundaries that follow each other in one run are solved together, and stretches inside a run already found with a smaller period are skipped. The runs found are the same.
Effect: at 0.6 GB of input CPU 598 -> 352 s, shuffle 0.11 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.66 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 118 -> 108 MB; at 6 GB of input CPU 4778 -> 1356 s, shuffle 1.06 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 6.61 GB, longest task 119 -> 30 s, peak JVM execution memory of a task 409 -> 172 MB; with hot keys, at 0.6 GB of input CPU 523 -> 242 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 110 -> 105 MB.

@@ -4,12 +4,14 @@ Scraped pages and generated text get stuck: a word, a sentence or a table row
 comes again and again.  A *run* is a stretch in which words ``period`` apart are
 the same, and that can't be made longer.
 
-Periods are searched by octaves, each in tiles of a size to match.  A tile is the
-surroundings of one word, its *boundary*.  How far the text after the boundary
-matches itself when shifted by each period, and how far the text before it does,
-are two Z-functions; together they give the part of every run that lies in the
-tile.  Tiles overlap, so the parts of a run overlap by a period at least, and are
-stitched together by document and period.
+Periods are searched by octaves, from *boundaries* that lie no further apart than a
+period.  Boundaries in a row that the same period follows three times are in one
+run, and are solved as one tile: their surroundings.  How far the text after the
+first boundary matches itself when shifted by each period, and how far the text
+before it does, are two Z-functions; together they give the part of every run that
+lies in the tile.  Multiples of a period repeat the same words, so they aren't solved
+again.  Parts of a run overlap by a period at least, and are stitched together by
+document and period.
 """
 
 from __future__ import annotations
@@ -68,9 +70,9 @@ def z_function(s: list[int]) -> np.ndarray:
     return np.array(z, np.int64)
 
 
-def _solve(words: np.ndarray, boundary: int, octave: int) -> list[tuple[int, int, int]]:
-    """``(period, start, end)`` of all that repeats around the boundary with a period of the octave."""
-    begin, end = max(boundary - octave, 0), min(boundary + 7 * octave, len(words))
+def _solve(words: np.ndarray, boundary: int, last: int, octave: int) -> list[tuple[int, int, int]]:
+    """``(period, start, end)`` of all that repeats around the boundary, up to the ``last`` one, with a period of the octave."""
+    begin, end = max(boundary - octave, 0), min(last + 7 * octave, len(words))
     after = z_function(words[boundary:end].tolist())
     before = words[begin:boundary][::-1].tolist()
     ahead = words[begin:min(boundary + 2 * octave, end)][::-1].tolist()
@@ -91,11 +93,21 @@ def _solve(words: np.ndarray, boundary: int, octave: int) -> list[tuple[int, int
             if stop - start >= max(LEAST, TIMES * period) or (start == begin > 0 or stop == end < len(words))]
 
 
+def _in_a_row(boundaries: np.ndarray, periods: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last of the boundaries that follow each other in one text, with the same period."""
+    order = np.lexsort((boundaries, periods))
+    boundaries, periods = boundaries[order], periods[order]
+    breaks = (np.diff(boundaries) != 1) | (np.diff(periods) != 0) | (np.diff(text[boundaries]) != 0)
+    edges = np.flatnonzero(np.concatenate(([True], breaks, [True]))) if len(boundaries) else np.zeros(1, np.int64)
+    return zip(boundaries[edges[:-1]].tolist(), boundaries[edges[1:] - 1].tolist())
+
+
 def run_parts(ids: np.ndarray, first: np.ndarray) -> dict[int, set[tuple[int, int, int]]]:
     """``period, start, end`` of parts of runs, by text; each run is the union of parts that overlap by its period."""
     powers = _powers(len(ids) + 1)
     sums = np.concatenate(([0], np.cumsum((mix(ids.astype(np.uint64)) % np.uint64(PRIME)).astype(np.int64) * powers[:-1] % PRIME)))
     lengths, parts = np.diff(first), {}
+    reach = np.zeros(len(ids), np.int64)  # the furthest end of all parts found that start at a word or before it
     octave = 1
     while (long := np.flatnonzero(lengths >= max(LEAST, TIMES * octave))).size:
         # A run holds three periods from some boundary on, as boundaries are no further apart than a period.
@@ -103,6 +115,7 @@ def run_parts(ids: np.ndarray, first: np.ndarray) -> dict[int, set[tuple[int, in
         text = np.repeat(long, counts)
         offset = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * octave
         rows = max(CHUNK // octave, 1)
+        tiles, repeated = [], []
         for at in range(0, len(text), rows):
             begin = first[text[at:at + rows]] + offset[at:at + rows]
             room = (first[text[at:at + rows] + 1] - begin) // 3
@@ -110,13 +123,21 @@ def run_parts(ids: np.ndarray, first: np.ndarray) -> dict[int, set[tuple[int, in
                 period = np.arange(lowest, min(2 * octave, lowest + CHUNK))
                 there = np.minimum(begin[:, None] + period, len(ids) - 1)
                 row, column = np.nonzero((ids[there] == ids[begin][:, None]) & (period <= room[:, None]))
-                b, p = begin[row], period[column]
+                # What lies in a run with a smaller period can only repeat that one.
+                new = reach[begin[row]] < begin[row] + 3 * period[column]
+                row, p = row[new], period[column[new]]
+                b = begin[row]
                 same = (sums[b + 2 * p] - sums[b]) % PRIME * powers[p] % PRIME == (sums[b + 3 * p] - sums[b + p]) % PRIME
-                for tile in np.unique(row[same]) + at:
-                    number = int(text[tile])
-                    found = _solve(ids[first[number]:first[number + 1]], int(offset[tile]), octave)
-                    if found:
-                        parts.setdefault(number, set()).update(found)
+                tiles.append(row[same] + at)
+                repeated.append(p[same])
+        for tile, last in _in_a_row(np.concatenate(tiles), np.concatenate(repeated), text):
+            number = int(text[tile])
+            found = _solve(ids[first[number]:first[number + 1]], int(offset[tile]), int(offset[last]), octave)
+            if found:
+                parts.setdefault(number, set()).update(found)
+            for _, start, end in found:
+                reach[first[number] + start] = max(reach[first[number] + start], first[number] + end)
+        np.maximum.accumulate(reach, out=reach)
         octave *= 2
     return parts
 

@@ -3,7 +3,10 @@
 import hashlib
 import random
 
-from shortfall.llm.repeats import find_runs, run_digests, z_function
+import numpy as np
+
+from shortfall.llm import repeats
+from shortfall.llm.repeats import find_runs, run_digests, run_parts, z_function
 
 
 def plain_runs(words):
@@ -75,6 +78,17 @@ def test_digests_name_the_longest_run(spark):
     assert second.runs_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_long_runs_are_solved_once(monkeypatch):
+    """Not at each of their words, nor for multiples of their period."""
+    solved, solve = [], repeats._solve
+    monkeypatch.setattr(repeats, "_solve", lambda *args: solved.append(args) or solve(*args))
+    others = np.arange(10, 60)
+    words = np.concatenate([others, np.full(900, 1), others, np.tile([2, 3, 4], 300), others])
+    parts = run_parts(np.concatenate([words, words]), np.array([0, len(words), 2 * len(words)]))
+    assert parts == {text: {(1, 50, 950), (3, 1000, 1900)} for text in (0, 1)}
+    assert len(solved) == 4
+
+
 def test_z_function():
     s = [1, 1, 2, 1, 1, 2, 1, 3]
     assert z_function(s).tolist() == [0, 1, 0, 4, 1, 0, 1, 0]
