daily_page_usage: shuffle only the columns that are counted

Symptom: daily_page_usage wrote 100 MB of shuffle data for 0.02 GB of requests.
Evidence: 61 MB of it came from the debounce, which shuffled full addresses, referers and methods only for their lengths to be checked afterwards, and times and hours that follow from the timestamp.
Fix: Lengths are checked before the shuffle, which leaves one flag for each request. Times and hours are worked out again after it. An over-long request still restarts the 30 seconds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 529 -> 447 s, shuffle 1.58 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 352 -> 252 MB; at 6 GB of input CPU 1843 -> 1361 s, shuffle 9.65 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 603 -> 513 s, shuffle 1.51 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 352 -> 252 MB.

@@ -176,29 +176,41 @@ def debounce(df: DataFrame, keys: list[str] = VISIT_KEY, time_col: str = "timest
     """
     checkpoint_dir(df.sparkSession)
     gap_us, piece_us = seconds * 1_000_000, piece_seconds * 1_000_000
-    seed: Column = F.lit(None).cast("long") if prev_kept is None else F.col(prev_kept).cast("long")
+    time = F.unix_micros(time_col)
+    piece = F.floor(time / piece_us)
+    last: Column = F.lit(NEVER) if prev_kept is None else F.coalesce(F.col(prev_kept).cast("long"), F.lit(NEVER))
     # A struct, as nulls in it equal each other.
-    hits = df.withColumns({"_key": F.struct(*keys), "_us": F.unix_micros(time_col), "_seed": F.coalesce(seed, F.lit(NEVER))})
-    hits = hits.withColumn("_piece", F.floor(F.col("_us") / piece_us))
+    hits = df.withColumns({"_key": F.struct(*keys), "_us": time, "_seed": last, "_piece": piece})
     known = _last_before(hits, keys, gap_us, piece_us)
-    hits = hits.withColumn("before", F.lit(None).cast("long")) if known is None else keyed_join(hits, known, ["_key", "_piece"], "left")
-    ordered = hits.repartition(*keys, "_piece").sortWithinPartitions(*keys, "_piece", "_us", tie)
-    kept = ordered.withColumn("_keep", _kept(gap_us)(*keys, "_piece", F.coalesce("before", "_seed"), "_us")).filter("_keep")
+    if known is not None:
+        hits, last = keyed_join(hits, known, ["_key", "_piece"], "left"), F.coalesce("before", last)
+    # Times and pieces are worked out again after the shuffle, which is cheaper than to shuffle them.
+    ordered = hits.repartition(*keys, piece).sortWithinPartitions(*keys, time_col, tie)
+    kept = ordered.withColumn("_keep", _kept(gap_us)(*keys, piece, last, time)).filter("_keep")
     return kept.select(*[c for c in df.columns if c != prev_kept])
 
 
-def writable(visits: DataFrame) -> DataFrame:
-    """Rows the visit table can hold (a kept but over-long row still restarted the timer)."""
+def within_limits() -> Column:
+    """Whether the visit table can hold a row."""
     cond = F.lit(True)
     for column, limit in VISIT_LIMITS.items():
         cond = cond & ~F.coalesce(F.length(column) > limit, F.lit(False))
-    return visits.filter(cond)
+    return cond
+
+
+def writable(visits: DataFrame, fits: str | None = None) -> DataFrame:
+    """Rows the visit table can hold (a kept but over-long row still restarted the timer).
+
+    ``fits`` optionally names a column that tells so, where it was worked out earlier.
+    """
+    return visits.filter(within_limits() if fits is None else F.col(fits))
 
 
 def visit_log(requests: DataFrame, seconds: int = DEBOUNCE_SECONDS) -> DataFrame:
     """Visits of the request log; identical repeats count once (dropped inside the walk)."""
-    candidates = shape_visits(tracked_requests(requests))
-    return writable(debounce(candidates, seconds=seconds)).select(*VISIT_COLUMNS)
+    # Lengths are checked first, so that the debounce shuffles only texts that the caller reads.
+    candidates = shape_visits(tracked_requests(requests)).withColumn("_fits", within_limits())
+    return writable(debounce(candidates, seconds=seconds), "_fits").select(*VISIT_COLUMNS)
 
 
 def daily_usage(visits: DataFrame) -> DataFrame:

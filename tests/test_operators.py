@@ -1,6 +1,7 @@
 """Building blocks on small rows built here, odd rows included."""
 
 import random
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from shortfall.functions import expressions as X
 from shortfall.operators.joins import data_bytes, keyed_join
 from shortfall.operators.ordering import number_rows
 from shortfall.operators.rollups import refresh_assembly_metrics
-from shortfall.operators.visits import debounce
+from shortfall.operators.visits import daily_usage, debounce, visit_log
+from shortfall.sources.tables import PAGE_REQUESTS
 
 
 def test_number_rows_matches_a_global_order(spark):
@@ -77,6 +79,21 @@ def test_steady_keys_are_debounced_piece_by_piece(spark):
         assert {r.request_id for r in debounce(df, piece_seconds=piece).collect()} == expected
 
 
+def test_page_usage_shuffles_only_what_it_counts(spark, capsys):
+    """Limits of the visit table hold, also for texts that aren't shuffled; an over-long request still restarts the timer."""
+    base = datetime(2025, 12, 1, 10, 0, 0)
+    rows = [{"request_id": i, "ts": base + timedelta(seconds=at), "session_key": session, "user_id": user, "method": method,
+             "path": "/a/", "full_url": "https://h/a/", "remote_addr": "10.0.0.1", "referer": referer}
+            for i, (session, at, user, method, referer) in enumerate([  # made up for the test
+                ("s", 0, 7, "GET", "r" * 501), ("s", 20, 7, "GET", None), ("s", 31, 7, None, "r" * 500), ("s", 31, 7, None, "r" * 500),
+                (None, 5, None, "GET", None), (None, 6, 8, "GET", None), ("t", 9, None, "LONG METHOD", None), ("t", 7200, None, "GET", "")])]
+    usage = daily_usage(visit_log(spark.createDataFrame(rows, PAGE_REQUESTS)))
+    assert [tuple(r)[2:] for r in usage.collect()] == [(3, 2, 1)]
+    usage.explain("formatted")
+    shuffled = re.search(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning.*REPARTITION", capsys.readouterr().out)[1]
+    assert {column.split("#")[0] for column in shuffled.split(", ")} == {"request_id", "session_key", "user_id", "url", "timestamp", "_fits"}
+
+
 def test_url_normalisation_and_client_address(spark):
     # Made-up request values for the test.
     df = spark.createDataFrame([
